@@ -1,0 +1,7 @@
+"""Streaming.
+
+Every input of this library is a bounded file delivered whole (quarterly
+filings, monthly member counts, a registry snapshot), so all jobs are batch
+jobs. New filings are handled by rerunning a job, whose writes overwrite their
+output partitions, rather than by a stream with state and watermarks.
+"""

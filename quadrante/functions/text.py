@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
 _PLAIN = "aaaaaeeeeiiiiooooouuuucAAAAAEEEEIIIIOOOOOUUUUC"
 
+# Combining marks that follow a base letter in decomposed text: grave, acute,
+# circumflex, tilde, diaeresis and cedilla.
+_COMBINING = "\u0300\u0301\u0302\u0303\u0308\u0327"
+
 
 def fold_accents(col: Column | str) -> Column:
     """Remove accents whether a letter is precomposed (``é``) or decomposed
     (``e`` followed by a combining mark), so both spellings compare equal."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.regexp_replace(c, r"\p{M}", ""), _ACCENTED, _PLAIN)
+    return F.translate(F.translate(c, _COMBINING, ""), _ACCENTED, _PLAIN)

@@ -63,9 +63,15 @@ def recode_funding(col: str = "tipo_financiamento"):
 def ingest_members(raw: DataFrame, start: str = "2017-09-01", end: str = "2022-03-01") -> DataFrame:
     """Medical plans of known contract and funding, one row per entity, vintage,
     contract, funding and month with the summed member count. Municipality lines,
-    repeats and late publications all add up; the partial aggregation before the
-    shuffle keeps a dominant entity from landing whole in one task."""
-    lines = typed_member_lines(raw, start, end).filter(
+    repeats and late publications all add up.
+
+    Lines are first summed per raw label set and month, so the label parsing
+    runs on far fewer rows; that sum is combined inside each task before the
+    shuffle, which also keeps a dominant entity from landing whole in one task."""
+    raw_keys = ["cd_operadora", "gr_modalidade", "vigencia_plano", "gr_contratacao", "tipo_financiamento", "mes"]
+    pre = raw.groupBy(*raw_keys).agg(
+        F.sum(F.coalesce(F.col("nr_benef").cast("bigint"), F.lit(0).cast("bigint"))).alias("nr_benef"))
+    lines = typed_member_lines(pre, start, end).filter(
         fold_accents(F.col("gr_modalidade")) == fold_accents(F.lit(MEDICAL_COVERAGE)))
     lines = lines.select(
         "cd_ops", F.col("vigencia_plano").alias("vigencia"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrante.operators import diagnostics as DG
 from quadrante.operators import series as SE
 from quadrante.operators import var as V
 from quadrante.operators.summaries import SEGMENT
@@ -327,3 +328,37 @@ FROM (
 
 
 CORRELATION_MATRIX_SQL = _corr_sql()
+
+
+# ---------------------------------------------------------------- diagnostics
+
+def adf_stationarity(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.adf_stationarity(segment_quarterly_series(spark, folder))
+
+
+def integration_order(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.integration_order(segment_quarterly_series(spark, folder))
+
+
+def granger_causality_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.granger_matrix(segment_quarterly_series(spark, folder), max_lag=12)
+
+
+def johansen_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.johansen_rank(segment_quarterly_series(spark, folder))
+
+
+def var_lag_order(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.var_lag_order(segment_quarterly_series(spark, folder))
+
+
+def residual_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.residual_diagnostics(segment_quarterly_series(spark, folder))
+
+
+def impulse_response(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.impulse_response(segment_quarterly_series(spark, folder))
+
+
+def auto_arma_order(spark: SparkSession, folder: str) -> DataFrame:
+    return DG.auto_arma_order(segment_quarterly_series(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quadrante.functions.numbers import round_half_even
 from quadrante.functions.stats import interpolate, sorted_values
 from quadrante.operators.summaries import SEGMENT, exact_sum
+from quadrante.session import materialize
 
 MEASURES = ["receita", "despesa"]
 YEARS = (2018, 2021)
@@ -176,7 +177,7 @@ def repair_all_segments(panel: DataFrame, settings: DataFrame) -> DataFrame:
     """The repair job over every segment at once, each following its settings
     row: impute or not, smoothing years and trigger. Segments without a row pass
     unrepaired. Returns the repaired rows with ``imputado`` and ``suavizado``."""
-    seg = segment_panel(panel, settings)
+    seg = materialize(segment_panel(panel, settings))
     comp = entity_completeness(seg)
     index = peer_growth_index(seg, comp)
     imputed = impute_missing_quarters(seg, comp, index)

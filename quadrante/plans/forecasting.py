@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrante.operators import diagnostics as DG
+from quadrante.operators import multivariate as MV
 from quadrante.operators import series as SE
 from quadrante.operators import var as V
 from quadrante.operators.summaries import SEGMENT
 from quadrante.plans import segments as SQ
 from quadrante.plans.sqlcompose import compose
+from quadrante.session import materialize
 from quadrante.sources.tables import read_table
 
 MEASURE_KEYS = SEGMENT + ["medida"]
 
 
 def segment_quarterly_series(spark: SparkSession, folder: str) -> DataFrame:
-    return SE.segment_quarterly_series(SQ.repair_all_segments(spark, folder),
-                                       read_table(spark, folder, "econ_indicators"))
+    """The forecasting table, computed once per job (it feeds many models)."""
+    return materialize(SE.segment_quarterly_series(SQ.repair_all_segments(spark, folder),
+                                                   read_table(spark, folder, "econ_indicators")))
 
 
 def _long(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,3 +365,24 @@ def impulse_response(spark: SparkSession, folder: str) -> DataFrame:
 
 def auto_arma_order(spark: SparkSession, folder: str) -> DataFrame:
     return DG.auto_arma_order(segment_quarterly_series(spark, folder))
+
+
+# ------------------------------------------------------- multivariate models
+
+def _future(spark: SparkSession, folder: str, series: DataFrame) -> DataFrame:
+    fut = SE.future_quarters(read_table(spark, folder, "econ_indicators"),
+                             read_table(spark, folder, "scenario_paths"))
+    return SE.future_frame(series, fut)
+
+
+def varx_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    series = segment_quarterly_series(spark, folder)
+    return MV.varx_forecast(series, _future(spark, folder, series), p=1)
+
+
+def varma_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return MV.varma_forecast(segment_quarterly_series(spark, folder), p=1, q=1, horizon=12)
+
+
+def vecm_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return MV.vecm_forecast(segment_quarterly_series(spark, folder), horizon=12)

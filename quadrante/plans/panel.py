@@ -16,6 +16,7 @@ from quadrante.operators import panel as P
 from quadrante.operators import registry as R
 from quadrante.operators import summaries as S
 from quadrante.plans.sqlcompose import compose
+from quadrante.session import materialize
 from quadrante.sources.locale_csv import format_locale_lines
 from quadrante.sources.tables import read_table
 
@@ -57,9 +58,10 @@ def operator_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return P.assemble_panel(quarterly_ledger_measures(spark, folder),
-                            quarter_end_members(spark, folder),
-                            operator_profile(spark, folder))
+    """The panel, computed once and reused by every later step of a job."""
+    return materialize(P.assemble_panel(quarterly_ledger_measures(spark, folder),
+                                        quarter_end_members(spark, folder),
+                                        operator_profile(spark, folder)))
 
 
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from quadrante.operators import repair as RP
 from quadrante.operators import summaries as S
 from quadrante.plans import panel as PQ
 from quadrante.plans.sqlcompose import compose
+from quadrante.session import materialize
 from quadrante.sources.tables import read_table
 
 SMOOTH_YEARS = [2018]
@@ -25,7 +26,7 @@ def repair_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return RP.segment_panel(PQ.build_panel(spark, folder), repair_settings(spark, folder))
+    return materialize(RP.segment_panel(PQ.build_panel(spark, folder), repair_settings(spark, folder)))
 
 
 def entity_completeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,14 +14,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder,
-    so a lost executor does not force a recompute from the raw files. Without a
-    configured folder the plan is returned unchanged."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the rest of the job.
+
+    With a shared checkpoint folder configured, the rows are written there and
+    the lineage is cut, so a lost executor does not force a recompute from the
+    raw files. Without one, the rows are kept in memory and on local disk."""
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
-    if not folder:
-        return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    if folder:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrante.operators import diagnostics as DG
+from quadrante.operators import learners as LR
 from quadrante.operators import multivariate as MV
 from quadrante.operators import series as SE
 from quadrante.operators import var as V
@@ -386,3 +387,32 @@ def varma_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def vecm_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return MV.vecm_forecast(segment_quarterly_series(spark, folder), horizon=12)
+
+
+# ------------------------------------------------------------ tree ensembles
+
+def forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    series = segment_quarterly_series(spark, folder)
+    return LR.ensemble_forecast(series, _future(spark, folder, series), "forest", SE.SERIES_MEASURES)
+
+
+def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    series = segment_quarterly_series(spark, folder)
+    return LR.ensemble_forecast(series, _future(spark, folder, series), "boosted", SE.SERIES_MEASURES)
+
+
+def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast step by step, showing the lagged difference and second
+    difference fed back at each quarter."""
+    series = segment_quarterly_series(spark, folder)
+    model, assembler, _ = LR.fit_measure(series, "receita", "forest")
+    return LR.recursive_forecast(series, _future(spark, folder, series), "receita", model, assembler)
+
+
+def cascade_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    series = segment_quarterly_series(spark, folder)
+    return LR.cascade_forecast(series, _future(spark, folder, series), "forest")
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return LR.feature_importance(segment_quarterly_series(spark, folder), SE.SERIES_MEASURES, "forest")

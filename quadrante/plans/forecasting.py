@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrante.operators import diagnostics as DG
+from quadrante.operators import kernels as KR
 from quadrante.operators import learners as LR
 from quadrante.operators import multivariate as MV
 from quadrante.operators import series as SE
@@ -416,3 +417,12 @@ def cascade_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return LR.feature_importance(segment_quarterly_series(spark, folder), SE.SERIES_MEASURES, "forest")
+
+
+# ------------------------------------------------------ support-vector models
+
+def svr_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Epsilon-insensitive (0.01) regression with linear, polynomial and radial
+    kernels, pooled over segments, rolled forward 12 quarters per scenario."""
+    series = segment_quarterly_series(spark, folder)
+    return KR.svr_forecast(series, _future(spark, folder, series), SE.SERIES_MEASURES)

@@ -158,10 +158,17 @@ def future_quarters(econ: DataFrame, scenarios: DataFrame, first: str = "2022Q1"
 
 
 def future_frame(series: DataFrame, future: DataFrame) -> DataFrame:
-    """Every segment with every scenario quarter. The scenario frame is bounded
-    by scenarios x horizon, so it is broadcast to the segment rows."""
-    segs = series.select(*SEGMENT).distinct()
-    j = segs.join(F.broadcast(future), F.lit(True), "inner")
+    """Every segment with every scenario quarter. Each segment gets the
+    calendar indexes of the horizon, then an equi-join on the index brings in
+    every scenario's row for it; the scenario frame is scenarios x horizon
+    rows, so the join broadcasts it."""
+    span = future.agg(F.min("t").alias("a"), F.max("t").alias("b")).first()
+    if span is None or span["a"] is None:
+        return future.select("cenario", *[F.lit(None).cast("string").alias(c) for c in SEGMENT], "trimestre", "t",
+                             "quarter", "ipca", "selic", "dolar_diff", "pnad_diff", "pandemia").limit(0)
+    segs = series.select(*SEGMENT).distinct() \
+        .select(*SEGMENT, F.explode(F.sequence(F.lit(int(span["a"])), F.lit(int(span["b"])))).alias("t"))
+    j = segs.join(F.broadcast(future), "t", "inner")
     return j.select("cenario", *SEGMENT, "trimestre", "t", "quarter", "ipca", "selic", "dolar_diff",
                     "pnad_diff", "pandemia")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quadrante.functions.numbers import round_half_even
 from quadrante.functions.periods import parse_year_month, quarter_label
 from quadrante.functions.text import fold_accents
+from quadrante.session import materialize
 
 # Contract labels as filed, with the canonical names used in the panel.
 CONTRACT_LABELS = {
@@ -60,25 +61,59 @@ def recode_funding(col: str = "tipo_financiamento"):
     return expr
 
 
+LABEL_COLUMNS = ["gr_modalidade", "gr_contratacao", "tipo_financiamento"]
+
+
+def _label_key(cols: list[str]):
+    """One text key for a combination of raw labels. Joining on it, rather
+    than on the raw columns, keeps the optimizer from copying the label
+    filters back onto every member line."""
+    return F.concat_ws("\u001f", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in cols])
+
+
+def member_labels(raw: DataFrame) -> DataFrame:
+    """Canonical contract and funding of every distinct raw label combination
+    that is a medical plan of known contract and funding, keyed by the label
+    key. The label vocabulary is tiny next to the member lines, so accent
+    folding and recoding run once per combination instead of once per line;
+    the distinct combinations are stored first, so the optimizer cannot push
+    the label filter back below the de-duplication onto every line."""
+    combos = materialize(raw.select(*LABEL_COLUMNS).distinct())
+    return combos.filter(fold_accents(F.col("gr_modalidade")) == fold_accents(F.lit(MEDICAL_COVERAGE))).select(
+        _label_key(LABEL_COLUMNS).alias("_labels"),
+        recode_contract().alias("contratacao"), recode_funding().alias("financiamento"),
+    ).filter(F.col("contratacao").isNotNull() & F.col("financiamento").isNotNull())
+
+
+def member_months(raw: DataFrame, start: str = "2017-09-01", end: str = "2022-03-01") -> DataFrame:
+    """Every distinct raw month text that parses to a month inside [start, end],
+    keyed by the month key."""
+    month = parse_year_month("mes")
+    return materialize(raw.select("mes").distinct()).select(_label_key(["mes"]).alias("_mes"),
+                                                            month.alias("id_calendar")) \
+        .filter(F.col("id_calendar").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
 def ingest_members(raw: DataFrame, start: str = "2017-09-01", end: str = "2022-03-01") -> DataFrame:
     """Medical plans of known contract and funding, one row per entity, vintage,
     contract, funding and month with the summed member count. Municipality lines,
     repeats and late publications all add up.
 
-    Lines are first summed per raw label set and month, so the label parsing
-    runs on far fewer rows; that sum is combined inside each task before the
-    shuffle, which also keeps a dominant entity from landing whole in one task."""
-    raw_keys = ["cd_operadora", "gr_modalidade", "vigencia_plano", "gr_contratacao", "tipo_financiamento", "mes"]
+    Lines are first summed per raw label set and month; that sum is combined
+    inside each task before the shuffle, which also keeps a dominant entity
+    from landing whole in one task. Label and month parsing run on the
+    distinct values only and are joined back to the summed lines; both tables
+    are bounded by the vocabulary of the feed, so adaptive execution turns
+    the joins into broadcasts when they are small and keeps a shuffle join
+    when they are not."""
+    raw_keys = ["cd_operadora", "vigencia_plano", *LABEL_COLUMNS, "mes"]
     pre = raw.groupBy(*raw_keys).agg(
-        F.sum(F.coalesce(F.col("nr_benef").cast("bigint"), F.lit(0).cast("bigint"))).alias("nr_benef"))
-    lines = typed_member_lines(pre, start, end).filter(
-        fold_accents(F.col("gr_modalidade")) == fold_accents(F.lit(MEDICAL_COVERAGE)))
-    lines = lines.select(
-        "cd_ops", F.col("vigencia_plano").alias("vigencia"),
-        recode_contract().alias("contratacao"), recode_funding().alias("financiamento"),
-        "id_calendar", "benef",
-    ).filter(F.col("contratacao").isNotNull() & F.col("financiamento").isNotNull())
-    monthly = lines.groupBy(*PLAN_KEYS, "id_calendar").agg(F.sum("benef").alias("benef"))
+        F.sum(F.coalesce(F.col("nr_benef").cast("bigint"), F.lit(0).cast("bigint"))).alias("benef")) \
+        .select("cd_operadora", "vigencia_plano", _label_key(LABEL_COLUMNS).alias("_labels"),
+                _label_key(["mes"]).alias("_mes"), "benef")
+    lines = pre.join(member_labels(raw), "_labels").join(member_months(raw, start, end), "_mes")
+    monthly = lines.groupBy(F.col("cd_operadora").alias("cd_ops"), F.col("vigencia_plano").alias("vigencia"),
+                            "contratacao", "financiamento", "id_calendar").agg(F.sum("benef").alias("benef"))
     return monthly.select(
         *PLAN_KEYS, "id_calendar", F.year("id_calendar").alias("ano"),
         quarter_label("id_calendar").alias("trimestre"), F.col("benef").cast("bigint").alias("benef"))

@@ -148,8 +148,12 @@ def size_bands(raw: DataFrame, month: str = "202203") -> DataFrame:
 
 def average_member_stock(raw: DataFrame, start: str = "2017-09-01", end: str = "2022-03-01") -> DataFrame:
     """Market average stock per quarter over every label: sum of the monthly
-    counts divided by three, and the number of reporting entities."""
-    lines = typed_member_lines(raw, start, end)
+    counts divided by three, and the number of reporting entities. Lines are
+    summed per entity and raw month inside each task first; months are parsed
+    once per distinct month text."""
+    per = raw.groupBy(F.col("cd_operadora").alias("cd_ops"), _label_key(["mes"]).alias("_mes")).agg(
+        F.sum(F.coalesce(F.col("nr_benef").cast("bigint"), F.lit(0).cast("bigint"))).alias("benef"))
+    lines = per.join(member_months(raw, start, end), "_mes")
     return (lines.groupBy(F.year("id_calendar").alias("ano"),
                           quarter_label("id_calendar").alias("trimestre"))
             .agg(round_half_even(F.sum("benef") / 3.0, 0).cast("bigint").alias("benef"),

@@ -251,11 +251,15 @@ def measure_histogram(seg: DataFrame, bins: int = 10) -> DataFrame:
                       F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
+REACH = 40.0
+
+
 def measure_density(seg: DataFrame, points: int = 1000) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on a grid of ``points``
-    from min - range/2 to max + range/2. Each value adds its kernel to every grid
-    point inside its task and the partial sums are combined before the shuffle,
-    so a segment is never gathered into one task."""
+    from min - range/2 to max + range/2. Each value adds its kernel to the grid
+    points where the kernel is not zero, inside its task, and the partial sums
+    are combined before the shuffle, so a segment is never gathered into one
+    task; the full grid is joined back so every point has a row."""
     long = long_measures(seg)
     by = SEGMENT + ["medida"]
     st = long.groupBy(*by).agg(F.count("valor").alias("_n"), F.stddev_samp("valor").alias("_s"),
@@ -264,13 +268,20 @@ def measure_density(seg: DataFrame, points: int = 1000) -> DataFrame:
     st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))) \
         .withColumn("_lo", F.col("_mn") - (F.col("_mx") - F.col("_mn")) / 2.0) \
         .withColumn("_step", (F.col("_mx") - F.col("_mn")) * 2.0 / float(points - 1))
-    j = long.join(st, by).select(*by, "valor", "_n", "_h", "_lo", "_step",
-                                 F.explode(F.sequence(F.lit(1), F.lit(points))).alias("ponto"))
+    # a value only reaches grid points within REACH bandwidths: beyond about
+    # 38.6 the Gaussian term underflows to exactly 0.0 in double precision
+    first = F.greatest(F.lit(1), (F.ceil((F.col("valor") - REACH * F.col("_h") - F.col("_lo")) / F.col("_step")) + 1)
+                       .cast("int"))
+    last = F.least(F.lit(points), (F.floor((F.col("valor") + REACH * F.col("_h") - F.col("_lo")) / F.col("_step")) + 1)
+                   .cast("int"))
+    reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    j = long.join(st, by).select(*by, "valor", "_h", "_lo", "_step", F.explode(reach).alias("ponto"))
     x = F.col("_lo") + (F.col("ponto") - 1) * F.col("_step")
     z = (x - F.col("valor")) / F.col("_h")
     kern = F.exp(-(z * z) / 2.0) / (F.col("_h") * math.sqrt(2 * math.pi))
-    sums = j.groupBy(*by, "ponto").agg(F.sum(kern).alias("_k"), F.first("_n").alias("_n"),
-                                       F.first("_lo").alias("_lo"), F.first("_step").alias("_step"))
-    return sums.select(*by, F.col("ponto").cast("int"),
+    sums = j.groupBy(*by, "ponto").agg(F.sum(kern).alias("_k"))
+    grid = st.select(*by, "_n", "_lo", "_step", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("ponto"))
+    full = grid.join(sums, by + ["ponto"], "left")
+    return full.select(*by, F.col("ponto").cast("int"),
                        (F.col("_lo") + (F.col("ponto") - 1) * F.col("_step")).alias("x"),
-                       (F.col("_k") / F.col("_n")).alias("densidade"))
+                       (F.coalesce(F.col("_k"), F.lit(0.0)) / F.col("_n")).alias("densidade"))

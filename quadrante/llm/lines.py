@@ -16,27 +16,30 @@ from quadrante.llm.common import free_name, map_texts
 from quadrante.session import materialize
 from quadrante.sources.tables import read_table
 
-BLANKS = " \t\n\x0b\x0c\r"
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: Bits of each filter, 32 MB. More lines than this fill the filters up, which makes more lines suspects; it never changes a result.
 FILTER_BITS = 1 << 28
 SEGMENT_BITS = 1 << 17
 SEEN_TWICE = np.uint32(1 << 31)
 
 
-def line_key(line: str) -> str:
-    """The form in which lines are compared: ASCII blanks stripped, A-Z lower-cased."""
-    return line.strip(BLANKS).translate(LOWER)
+def line_key(line: bytes) -> bytes:
+    """The form in which UTF-8 lines are compared: ASCII blanks stripped, A-Z lower-cased."""
+    return line.strip().lower()
 
 
-def key_hash(key: str) -> int:
+def long_enough(key: bytes, shortest: int) -> bool:
+    """Whether a key has ``shortest`` code points; each takes one to four bytes."""
+    return len(key) >= shortest and (len(key) >= 4 * shortest or len(key.decode()) >= shortest)
+
+
+def key_hash(key: bytes) -> int:
     """Signed 64-bit hash of a key."""
-    return xxhash.xxh64_intdigest(key.encode()) - (1 << 63)
+    return xxhash.xxh64_intdigest(key) - (1 << 63)
 
 
-def keys_of(text: str | None, shortest: int) -> set[str]:
+def keys_of(text: str | None, shortest: int) -> set[bytes]:
     """Distinct keys of at least ``shortest`` code points in a text."""
-    return {key for key in map(line_key, (text or "").split("\n")) if len(key) >= shortest}
+    return {key for key in map(line_key, (text or "").encode().split(b"\n")) if long_enough(key, shortest)}
 
 
 def bit_positions(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -98,7 +101,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             out = [row for row, repeats in zip(held, may, strict=True) if repeats]
             yield {"doc": [r[0] for r in out], "line": [r[1] for r in out], "key": [r[2] for r in out]}
 
-    held = materialize(map_texts(docs, suspects, {"doc": dict(docs.dtypes)[doc_id].replace("bigint", "long"), "line": "string", "key": "long"}, doc_id, text))
+    held = materialize(map_texts(docs, suspects, {"doc": dict(docs.dtypes)[doc_id].replace("bigint", "long"), "line": "binary", "key": "long"}, doc_id, text))
     owners = (held.groupBy("key", "line").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
               .where("owner < last").select(F.col("key").alias("of_key"), F.col("line").alias("of_line"), "owner"))
     lost = held.join(owners, (F.col("key") == F.col("of_key")) & (F.col("line") == F.col("of_line")) & (F.col("doc") > F.col("owner")))
@@ -122,10 +125,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
         rows = []
         for t, gone in zip(texts, dropped, strict=True):
-            lines = (t or "").split("\n")
-            gone = set() if gone is None else set(gone)
-            kept = lines if not gone else [x for x in lines if len(key := line_key(x)) < shortest or key_hash(key) not in gone]
-            rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
+            text = t or ""
+            if gone is None:
+                rows.append((text, text.count("\n") + 1, 0))
+                continue
+            lines, gone = text.encode().split(b"\n"), set(gone)
+            kept = [x for x in lines if not long_enough(key := line_key(x), shortest) or key_hash(key) not in gone]
+            rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
     joined = docs.join(lost.select(F.col("doc").alias(of), F.col("keys").alias(keys)), F.col(f"`{doc_id}`") == F.col(of), "left")

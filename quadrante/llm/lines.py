@@ -102,7 +102,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield {"doc": [r[0] for r in out], "line": [r[1] for r in out], "key": [r[2] for r in out]}
 
     held = materialize(map_texts(docs, suspects, {"doc": dict(docs.dtypes)[doc_id].replace("bigint", "long"), "line": "binary", "key": "long"}, doc_id, text))
-    owners = (held.groupBy("key", "line").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
+    owners = materialize(held.groupBy("key", "line").agg(F.min("doc").alias("owner"), F.max("doc").alias("last"))
               .where("owner < last").select(F.col("key").alias("of_key"), F.col("line").alias("of_line"), "owner"))
     lost = held.join(owners, (F.col("key") == F.col("of_key")) & (F.col("line") == F.col("of_line")) & (F.col("doc") > F.col("owner")))
     return lost.groupBy("doc").agg(F.collect_set("key").alias("keys"))

@@ -10,13 +10,12 @@ each segment's small least-squares and eigenvalue work in its own task.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from quadrante.functions.distributions import chi2_sf
+from quadrante.functions.distributions import chi2_sf, normal_sf
 from quadrante.operators.summaries import SEGMENT
 
 MEASURES = ["receita", "despesa", "benefm"]
@@ -31,6 +30,13 @@ ADF_CRITICAL_CONSTANT = {
     "10%": (-2.56677, -1.5384, -2.809, 0.0),
 }
 
+# MacKinnon (1994) approximation of the Dickey-Fuller distribution with a constant:
+# the p-value is the normal probability of a polynomial in the statistic, with one
+# polynomial up to the split and another beyond it.
+ADF_P_SPLIT, ADF_P_LOWEST, ADF_P_HIGHEST = -1.61, -18.83, 2.74
+ADF_P_SMALL = (2.1659, 1.4412, 0.038269)
+ADF_P_LARGE = (1.7339, 0.93202, -0.12745, -0.010368)
+
 # 95% critical values of the Johansen trace statistic with an unrestricted
 # constant, by the number of variables minus the hypothesised rank.
 JOHANSEN_TRACE_95 = {1: 3.8415, 2: 15.4943, 3: 29.7961, 4: 47.8545, 5: 69.8189}
@@ -51,9 +57,11 @@ def _segment_apply(series: DataFrame, fn, schema: str, columns: list[str]) -> Da
 
 def _ols(x: np.ndarray, y: np.ndarray):
     """Coefficients, residuals and (X'X)^-1, or None if X is rank deficient."""
-    if x.shape[0] <= x.shape[1] or np.linalg.matrix_rank(x) < x.shape[1]:
+    size = np.abs(x).max(axis=0, initial=0)
+    if x.shape[0] <= x.shape[1] or not size.all() or np.linalg.matrix_rank(x / size) < x.shape[1]:
         return None
-    xtx_inv = np.linalg.inv(x.T @ x)
+    scaled = x / size
+    xtx_inv = np.linalg.inv(scaled.T @ scaled) / np.outer(size, size)
     beta = xtx_inv @ x.T @ y
     return beta, y - x @ beta, xtx_inv
 
@@ -69,30 +77,12 @@ def _adf_design(y: np.ndarray, lag: int, start: int) -> tuple[np.ndarray, np.nda
     return np.array(rows), np.array(target)
 
 
-@lru_cache(maxsize=256)
-def _df_null_distribution(nobs: int, lag: int, reps: int = 4000, seed: int = 12345) -> np.ndarray:
-    """Sorted Dickey-Fuller t statistics under a unit root with drift-free
-    random walks, for a regression with constant, ``lag`` lagged differences
-    and ``nobs`` observations (seeded, so results repeat)."""
-    rng = np.random.default_rng(seed + 1000 * nobs + lag)
-    length = nobs + lag + 1
-    walks = np.cumsum(rng.standard_normal((reps, length)), axis=1)
-    dy = np.diff(walks, axis=1)
-    k = 2 + lag
-    x = np.empty((reps, nobs, k))
-    x[:, :, 0] = 1.0
-    x[:, :, 1] = walks[:, lag:lag + nobs]
-    for i in range(1, lag + 1):
-        x[:, :, 1 + i] = dy[:, lag - i:lag - i + nobs]
-    target = dy[:, lag:lag + nobs]
-    xtx = np.einsum("rni,rnj->rij", x, x)
-    xty = np.einsum("rni,rn->ri", x, target)
-    beta = np.linalg.solve(xtx, xty[..., None])[..., 0]
-    resid = target - np.einsum("rni,ri->rn", x, beta)
-    s2 = (resid ** 2).sum(axis=1) / (nobs - k)
-    inv = np.linalg.inv(xtx)
-    stat = beta[:, 1] / np.sqrt(s2 * inv[:, 1, 1])
-    return np.sort(stat)
+def dickey_fuller_pvalue(stat: float) -> float:
+    """Probability of a statistic as low as ``stat`` under a unit root, for a regression with a constant."""
+    if stat <= ADF_P_LOWEST or stat >= ADF_P_HIGHEST:
+        return float(stat >= ADF_P_HIGHEST)
+    terms = ADF_P_SMALL if stat <= ADF_P_SPLIT else ADF_P_LARGE
+    return normal_sf(-sum(c * stat ** i for i, c in enumerate(terms)))
 
 
 def adf_critical_values(nobs: int) -> dict[str, float]:
@@ -103,8 +93,7 @@ def adf_critical_values(nobs: int) -> dict[str, float]:
 def adf_test(y: np.ndarray, max_lag: int | None = None) -> dict | None:
     """Augmented Dickey-Fuller test with a constant; lags chosen by AIC on a
     common sample, then the chosen regression refitted on all usable rows. The
-    p-value is the share of simulated null statistics at or below the observed
-    one."""
+    p-value comes from MacKinnon's response surface."""
     y = np.asarray(y, dtype=float)
     y = y[np.isfinite(y)]
     n = len(y)
@@ -140,8 +129,7 @@ def adf_test(y: np.ndarray, max_lag: int | None = None) -> dict | None:
     if s2 <= 0:
         return None
     stat = float(beta[1] / math.sqrt(s2 * inv[1, 1]))
-    null = _df_null_distribution(nobs, lag)
-    p = (1 + int(np.searchsorted(null, stat, side="right"))) / (len(null) + 1)
+    p = dickey_fuller_pvalue(stat)
     crit = adf_critical_values(nobs)
     return {"estatistica": stat, "pvalor": p, "lags": lag, "nobs": nobs, "crit_1": crit["1%"],
             "crit_5": crit["5%"], "crit_10": crit["10%"], "estacionaria": p <= 0.05}
@@ -403,6 +391,22 @@ def impulse_response(series: DataFrame, variables: list[str] = MEASURES, p: int
     return _segment_apply(series, fn, schema, variables)
 
 
+def causality_wald(x: np.ndarray, y: np.ndarray, lags: list[int], equations: list[int]) -> float | None:
+    """Joint Wald statistic that the columns ``lags`` of ``x`` have no effect in ``equations``.
+
+    The equations' residuals may be correlated: their covariance enters the statistic."""
+    fit = _ols(x, y)
+    if fit is None:
+        return None
+    beta, resid, inv = fit
+    sigma = resid[:, equations].T @ resid[:, equations] / (len(resid) - x.shape[1])
+    effect = beta[np.ix_(lags, equations)].T.reshape(-1)
+    cov = np.kron(sigma, inv[np.ix_(lags, lags)])
+    if np.linalg.matrix_rank(sigma) < len(equations):
+        return None
+    return float(effect @ np.linalg.solve(cov, effect))
+
+
 def residual_diagnostics(series: DataFrame, variables: list[str] = MEASURES, p: int = 2, lags: int = 4) -> DataFrame:
     """Tests on the residuals of each segment's VAR(p): Jarque-Bera normality per
     equation, a portmanteau whiteness test, Granger causality of each variable
@@ -442,21 +446,11 @@ def residual_diagnostics(series: DataFrame, variables: list[str] = MEASURES, p:
             out.append({**keys, "teste": "brancura", "variavel": None, "estatistica": float(q), "gl": df,
                         "pvalor": chi2_sf(q, df)})
         for j, v in enumerate(variables):
-            cols = [0] + [1 + i * k + j for i in range(p)]
-            keep = [c for c in range(x.shape[1]) if c not in cols[1:]]
-            stat = 0.0
-            for e in range(k):
-                if e == j:
-                    continue
-                fu, fr = _ols(x, y[p:, e]), _ols(x[:, keep], y[p:, e])
-                if fu is None or fr is None:
-                    continue
-                ssr_u, ssr_r = float(fu[1] @ fu[1]), float(fr[1] @ fr[1])
-                if ssr_u > 0:
-                    stat += t * (ssr_r - ssr_u) / ssr_u
-            df = p * (k - 1)
-            out.append({**keys, "teste": "granger", "variavel": v, "estatistica": stat, "gl": df,
-                        "pvalor": chi2_sf(stat, df)})
+            stat = causality_wald(x, y[p:], [1 + i * k + j for i in range(p)], [e for e in range(k) if e != j])
+            if stat is not None:
+                df = p * (k - 1)
+                out.append({**keys, "teste": "granger", "variavel": v, "estatistica": stat, "gl": df,
+                            "pvalor": chi2_sf(stat, df)})
             others = np.hstack([np.ones((t, 1)), np.delete(resid, j, axis=1)])
             f = _ols(others, resid[:, j])
             if f is not None:
@@ -471,8 +465,9 @@ def residual_diagnostics(series: DataFrame, variables: list[str] = MEASURES, p:
 
 # ---------------------------------------------------------------- ARMA order
 
-def hannan_rissanen(y: np.ndarray, p: int, q: int, long_ar: int) -> tuple[float, int] | None:
-    """ARMA(p, q) with constant by two least-squares passes; (AIC, nobs)."""
+def hannan_rissanen(y: np.ndarray, p: int, q: int, long_ar: int, start: int) -> tuple[float, int] | None:
+    """ARMA(p, q) with constant by two least-squares passes over the rows from ``start``;
+    (AIC corrected for small samples, nobs). None if the order needs earlier rows or too many."""
     n = len(y)
     if q > 0:
         fit = _ols(np.hstack([np.ones((n - long_ar, 1)), _lag_matrix(y, long_ar, long_ar)]), y[long_ar:])
@@ -481,8 +476,7 @@ def hannan_rissanen(y: np.ndarray, p: int, q: int, long_ar: int) -> tuple[float,
         e = np.concatenate([np.zeros(long_ar), fit[1]])
     else:
         e = np.zeros(n)
-    start = max(p, q + (long_ar if q else 0))
-    if n - start <= p + q + 2:
+    if start < max(p, q + (long_ar if q else 0)) or n - start <= p + q + 3:
         return None
     parts = [np.ones((n - start, 1))]
     if p:
@@ -496,13 +490,15 @@ def hannan_rissanen(y: np.ndarray, p: int, q: int, long_ar: int) -> tuple[float,
     s2 = float(fit[1] @ fit[1]) / m
     if s2 <= 0:
         return None
-    return m * math.log(s2) + 2 * (p + q + 1), m
+    k = p + q + 2
+    return m * math.log(s2) + 2 * k + 2 * k * (k + 1) / (m - k - 1), m
 
 
 def auto_arma_order(series: DataFrame, measures: list[str] = MEASURES, max_p: int = 7, max_q: int = 7) -> DataFrame:
     """Per segment measure, the ARMA order of the first differences with the
-    lowest AIC among the orders the sample can support; orders other than
-    (0, 0) are marked as candidates for a vector ARMA."""
+    lowest corrected AIC. All orders are scored on the same rows: those after the first
+    third of the series, at most max_p + max_q, which also bounds the orders that a short series
+    can support. Orders other than (0, 0) are marked as candidates for a vector ARMA."""
     schema = ("contratacao string, modalidade string, port_ops string, medida string, p int, q int, aic double, "
               "n_candidatos int, candidato_varma boolean")
 
@@ -515,10 +511,10 @@ def auto_arma_order(series: DataFrame, measures: list[str] = MEASURES, max_p: in
                 continue
             y = y / max(np.abs(y).max(), 1e-300)
             long_ar = max(1, min(4, len(y) // 4))
-            best, n_cand = None, 0
+            best, n_cand, start = None, 0, min(len(y) // 3, max_p + max_q)
             for p in range(max_p + 1):
                 for q in range(max_q + 1):
-                    r = hannan_rissanen(y, p, q, long_ar)
+                    r = hannan_rissanen(y, p, q, long_ar, start)
                     if r is None:
                         continue
                     n_cand += 1

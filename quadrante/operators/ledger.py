@@ -6,6 +6,9 @@ names revenue, claims or ceded risk for a known vintage, contract and funding.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +87,8 @@ def ingest_ledger(raw: DataFrame) -> DataFrame:
     """Typed and decoded ledger lines that survive the account rules: 9-character
     codes, non-zero valid amounts, a known group, plan digit and funding digit.
     Repeated lines stay repeated."""
-    typed = typed_ledger_lines(raw).filter(
+    known = reduce(or_, [F.col("cd_conta_contabil").startswith(prefix) for _, prefix, _ in ACCOUNT_GROUPS])
+    typed = typed_ledger_lines(raw.filter(known)).filter(
         F.col("valido") & (F.length("cd_conta_contabil") == 9) & (F.col("amount") != 0))
     decoded = decode_accounts(typed)
     return decoded.filter(

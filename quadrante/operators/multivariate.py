@@ -245,7 +245,7 @@ def vecm_forecast_paths(y, quarters, fit, horizon, seasons=4, z=1.95996398454005
 def vecm_forecast(series: DataFrame, horizon: int = 12, rank: int | None = None) -> DataFrame:
     """Per segment: loadings (alpha) with standard errors, the normalised
     cointegrating vectors (beta, constant last), and level forecasts with 95%
-    intervals. The rank is the Johansen trace choice, kept between 1 and K-1,
+    intervals, all in the units of the series. The rank is the Johansen trace choice, kept between 1 and K-1,
     unless given."""
     schema = ("contratacao string, modalidade string, port_ops string, secao string, medida string, indice int, "
               "trimestre string, valor double, erro_padrao double, inferior double, superior double")
@@ -278,11 +278,12 @@ def vecm_forecast(series: DataFrame, horizon: int = 12, rank: int | None = None)
         for i, m in enumerate(MEASURES):
             for j in range(r):
                 out.append(dict(keys, secao="alpha", medida=m, indice=j + 1, trimestre=None,
-                                valor=float(alpha[i, j]), erro_padrao=float(se[i, j]), inferior=None, superior=None))
+                                valor=float(alpha[i, j] * scale[i] / scale[j]),
+                                erro_padrao=float(se[i, j] * scale[i] / scale[j]), inferior=None, superior=None))
         for i, m in enumerate(MEASURES + ["constante"]):
             for j in range(r):
                 out.append(dict(keys, secao="beta", medida=m, indice=j + 1, trimestre=None,
-                                valor=float(beta[i, j]), erro_padrao=None, inferior=None, superior=None))
+                                valor=float(beta[i, j] * scale[j] / (scale[i] if i < k else 1)), erro_padrao=None, inferior=None, superior=None))
         preds, lo, hi = vecm_forecast_paths(ys, quarters, f, horizon)
         labels = next_quarters(str(h["trimestre"].iloc[-1]), horizon)
         for hh in range(horizon):

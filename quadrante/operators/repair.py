@@ -36,7 +36,7 @@ def segment_panel(panel: DataFrame, settings: DataFrame, years: tuple[int, int]
     entity and quarter over vintage and funding; rows with a zero sum go."""
     rows = panel.filter(F.col("ano").between(*years)).na.drop(how="any")
     rows = rows.filter(~F.col("lg_cancelada"))
-    rows = rows.join(F.broadcast(excluded_entities(settings)), SEGMENT + ["cd_ops"], "left_anti")
+    rows = rows.join(excluded_entities(settings), SEGMENT + ["cd_ops"], "left_anti")
     agg = rows.groupBy(*SEGMENT, "cd_ops", "ano", "trimestre").agg(
         *[exact_sum(m).cast("double").alias(m) for m in MEASURES])
     return agg.filter((F.col("receita") != 0) & (F.col("despesa") != 0)).select(*SEGMENT_PANEL_COLUMNS)
@@ -181,7 +181,7 @@ def repair_all_segments(panel: DataFrame, settings: DataFrame) -> DataFrame:
     comp = entity_completeness(seg)
     index = peer_growth_index(seg, comp)
     imputed = impute_missing_quarters(seg, comp, index)
-    conf = F.broadcast(settings.select(*SEGMENT, "imputar", "anos_suavizar", "gatilho"))
+    conf = settings.select(*SEGMENT, "imputar", "anos_suavizar", "gatilho")
     use_imputed = imputed.join(conf.filter("imputar"), SEGMENT, "left_semi")
     plain = seg.join(conf.filter("imputar"), SEGMENT, "left_anti").withColumn("imputado", F.lit(False))
     rows = use_imputed.unionByName(plain).join(conf, SEGMENT, "left")

@@ -40,8 +40,7 @@ def segment_quarterly_series(repaired: DataFrame, econ: DataFrame, first: str =
                              last: str = "2021Q4") -> DataFrame:
     """Per segment and quarter: revenue, expense, average members (members / 3),
     calendar index, first and second differences, indicators and pandemic flag.
-    Differences need the previous calendar quarter; otherwise they are null.
-    The indicator table is one row per quarter, so the join broadcasts it."""
+    Differences need the previous calendar quarter; otherwise they are null."""
     rows = repaired.filter(F.col("trimestre").between(first, last))
     s = rows.groupBy(*SEGMENT, "trimestre").agg(
         exact_sum("receita").cast("double").alias("receita"),
@@ -56,7 +55,7 @@ def segment_quarterly_series(repaired: DataFrame, econ: DataFrame, first: str =
         s = s.withColumn(f"d_{m}", F.when(consecutive, F.col(m) - F.lag(m).over(w)))
     for m in SERIES_MEASURES:
         s = s.withColumn(f"d2_{m}", F.when(consecutive, F.col(f"d_{m}") - F.lag(f"d_{m}").over(w)))
-    ind = F.broadcast(indicator_table(econ).select("trimestre", "ipca", "selic", "dolar_diff", "pnad_diff"))
+    ind = indicator_table(econ).select("trimestre", "ipca", "selic", "dolar_diff", "pnad_diff")
     s = s.join(ind, "trimestre", "left")
     return s.select(*SEGMENT, "trimestre", "t", "quarter", *SERIES_MEASURES,
                     *[f"d_{m}" for m in SERIES_MEASURES], *[f"d2_{m}" for m in SERIES_MEASURES],
@@ -143,7 +142,7 @@ def future_quarters(econ: DataFrame, scenarios: DataFrame, first: str = "2022Q1"
     end = quarter_index(F.lit(last))
     frame = names.select("cenario", F.explode(F.sequence(start, end)).alias("_qi")) \
         .withColumn("trimestre", label_of_index("_qi"))
-    frame = frame.join(F.broadcast(ind), "trimestre", "left").join(sc, ["cenario", "trimestre"], "left")
+    frame = frame.join(ind, "trimestre", "left").join(sc, ["cenario", "trimestre"], "left")
     w = Window.partitionBy("cenario").orderBy("_qi").rowsBetween(Window.unboundedPreceding, 0)
     for c in INDICATORS:
         frame = frame.withColumn(c, F.last(F.coalesce(F.col(c), F.col(f"s_{c}")), ignorenulls=True).over(w))
@@ -160,15 +159,14 @@ def future_quarters(econ: DataFrame, scenarios: DataFrame, first: str = "2022Q1"
 def future_frame(series: DataFrame, future: DataFrame) -> DataFrame:
     """Every segment with every scenario quarter. Each segment gets the
     calendar indexes of the horizon, then an equi-join on the index brings in
-    every scenario's row for it; the scenario frame is scenarios x horizon
-    rows, so the join broadcasts it."""
+    every scenario's row for it."""
     span = future.agg(F.min("t").alias("a"), F.max("t").alias("b")).first()
     if span is None or span["a"] is None:
         return future.select("cenario", *[F.lit(None).cast("string").alias(c) for c in SEGMENT], "trimestre", "t",
                              "quarter", "ipca", "selic", "dolar_diff", "pnad_diff", "pandemia").limit(0)
     segs = series.select(*SEGMENT).distinct() \
         .select(*SEGMENT, F.explode(F.sequence(F.lit(int(span["a"])), F.lit(int(span["b"])))).alias("t"))
-    j = segs.join(F.broadcast(future), "t", "inner")
+    j = segs.join(future, "t", "inner")
     return j.select("cenario", *SEGMENT, "trimestre", "t", "quarter", "ipca", "selic", "dolar_diff",
                     "pnad_diff", "pandemia")
 

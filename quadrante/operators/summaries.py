@@ -117,7 +117,7 @@ def segment_summary(repaired: DataFrame, settings: DataFrame) -> DataFrame:
         exact_sum("receita").alias("_r"), exact_sum("despesa").alias("_d"),
         F.sum("benef").cast("bigint").alias("benef"),
         F.count_distinct("cd_ops").alias("n_ops"))
-    j = agg.join(F.broadcast(units), SEGMENT, "left")
+    j = agg.join(units, SEGMENT, "left")
     div = unit_divisor(F.col("unidade"))
     out = j.select(*SEGMENT, "trimestre",
                    scaled(F.col("_r"), div).alias("receita"),

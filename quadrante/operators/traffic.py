@@ -165,3 +165,17 @@ def walk_forward_scores(predictions: DataFrame) -> DataFrame:
     return ok.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_origens"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
         F.avg(F.when(F.col("real") != 0, F.abs(e) / F.abs(F.col("real")))).alias("mape"))
+
+
+def busy_hour_counts(clean: DataFrame, busy: int = 4000) -> DataFrame:
+    """Hours of at least ``busy`` vehicles per station and day, beside the count of the preceding
+    calendar day and the station's correlation between the two: how well one day predicts the next.
+    The correlation is null with fewer than two pairs or a constant side."""
+    days = clean.filter("date_time IS NOT NULL").groupBy("station_id", F.to_date("date_time").alias("dia")) \
+        .agg(F.count_if(F.col("traffic_volume") >= busy).alias("n_horas"))
+    before = days.select("station_id", F.date_add("dia", 1).alias("dia"), F.col("n_horas").alias("n_anterior"))
+    pairs = days.join(before, ["station_id", "dia"], "left")
+    both = pairs.filter("n_anterior IS NOT NULL").groupBy("station_id").agg(
+        F.when((F.min("n_horas") < F.max("n_horas")) & (F.min("n_anterior") < F.max("n_anterior")),
+               F.corr("n_horas", "n_anterior")).alias("r"))
+    return pairs.join(both, "station_id", "left").select("station_id", "dia", "n_horas", "n_anterior", "r")

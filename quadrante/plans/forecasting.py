@@ -7,6 +7,8 @@ state the same results in DuckDB SQL for testing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -403,11 +405,16 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue forecast step by step, showing the lagged difference and second
+    """Forecasts of all measures step by step, showing the lagged difference and second
     difference fed back at each quarter."""
     series = segment_quarterly_series(spark, folder)
-    model, assembler, _ = LR.fit_measure(series, "receita", "forest")
-    return LR.recursive_forecast(series, _future(spark, folder, series), "receita", model, assembler)
+    future = _future(spark, folder, series)
+    parts = []
+    for measure in SE.SERIES_MEASURES:
+        model, assembler, _ = LR.fit_measure(series, measure, "forest")
+        parts.append(LR.recursive_forecast(series, future, measure, model, assembler)
+                     .withColumn("medida", F.lit(measure)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cascade_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,10 @@ def sequence_windows(spark: SparkSession, folder: str) -> DataFrame:
     return TR.sequence_windows(_traffic(spark, folder), window=48)
 
 
+def busy_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.busy_hour_counts(_traffic(spark, folder))
+
+
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     return TR.autocorrelation(_traffic(spark, folder), max_lag=20)
 
@@ -154,3 +158,17 @@ FROM (
 ) x, range(1, 6) f(fold)
 WHERE b > 0 AND i <= n - (5 - fold) * b
 """
+
+BUSY_HOUR_COUNTS_SQL = f"""
+WITH clean AS ({TRAFFIC_CLEAN_SQL}),
+days AS (
+  SELECT station_id, date_time::date AS dia, count(*) FILTER (traffic_volume >= 4000) AS n_horas
+  FROM clean WHERE date_time IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT d.*, p.n_horas AS n_anterior FROM days d
+  LEFT JOIN days p ON p.station_id = d.station_id AND p.dia = d.dia - 1)
+SELECT *, CASE WHEN count(n_anterior) OVER s > 1
+    AND min(n_horas) FILTER (n_anterior IS NOT NULL) OVER s < max(n_horas) FILTER (n_anterior IS NOT NULL) OVER s
+    AND min(n_anterior) OVER s < max(n_anterior) OVER s THEN corr(n_horas, n_anterior) OVER s END AS r
+FROM pairs WINDOW s AS (PARTITION BY station_id)
+"""

@@ -2,8 +2,8 @@
 
 Numbers are written with a comma as decimal mark and no grouping, booleans as
 1 or 0, dates as ``yyyy-MM-dd`` and nulls as empty fields. Doubles are written
-through a wide decimal so that no exponent appears and reading the text back
-gives the same double.
+through a wide decimal so that no exponent appears; those that need more digits keep
+their shortest exact form. Reading the text back gives the same double.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ def _format_column(field: T.StructField) -> Column:
     c = F.col(field.name)
     t = field.dataType
     if isinstance(t, (T.DoubleType, T.FloatType, T.DecimalType)):
-        text = c.cast("decimal(38,12)").cast("string")
+        text = c.try_cast("decimal(38,12)").cast("string")
         text = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
         text = F.regexp_replace(text, r"\.", ",")
+        if not isinstance(t, T.DecimalType):
+            exact = c.try_cast("decimal(38,12)").cast("double") == c.cast("double")
+            text = F.when(exact, text).otherwise(F.regexp_replace(c.cast("string"), r"\.", ","))
         return F.when(c.isNull(), F.lit("")).otherwise(text)
     if isinstance(t, T.BooleanType):
         return F.when(c.isNull(), F.lit("")).when(c, F.lit("1")).otherwise(F.lit("0"))
@@ -53,6 +56,7 @@ def write_locale_csv(df: DataFrame, path: str, partition_by: list[str] | None =
         out = out.withColumn(f"{name}_pasta", F.col(name))
         parts.append(f"{name}_pasta")
     writer = (out.write.mode(mode).option("sep", sep).option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("nullValue", "").option("emptyValue", "").option("encoding", "UTF-8"))
     if parts:
         writer = writer.partitionBy(*parts)

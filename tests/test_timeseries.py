@@ -17,6 +17,7 @@ CASES = [
     ("traffic_clean", Q.traffic_clean, Q.TRAFFIC_CLEAN_SQL),
     ("supervised_frame", Q.supervised_frame, Q.SUPERVISED_FRAME_SQL),
     ("sequence_windows", Q.sequence_windows, Q.SEQUENCE_WINDOWS_SQL),
+    ("busy_hour_counts", Q.busy_hour_counts, Q.BUSY_HOUR_COUNTS_SQL),
     ("autocorrelation", Q.autocorrelation, Q.AUTOCORRELATION_SQL),
     ("store_week_totals", Q.store_week_totals, Q.STORE_WEEK_TOTALS_SQL),
     ("rolling_trend", Q.rolling_trend, Q.ROLLING_TREND_SQL),

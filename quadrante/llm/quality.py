@@ -26,6 +26,8 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_lines long"
+#: Tables of one row per stratum are broadcast up to this many rows, a few hundred bytes each.
+FEW_STRATA = 10_000
 #: Steps of the share scale on which cutoffs lie.
 STEPS = 1000
 RULES = {
@@ -128,6 +130,11 @@ def provably_rare(rejected: int, n: int, limit: float, error: float) -> bool:
     return float(np.exp(log_choose + k * math.log(limit) + (n - k) * math.log1p(-limit)).sum()) <= error
 
 
+def per_stratum(table: DataFrame, rows: int) -> DataFrame:
+    """``table``, sent to every task if its counted rows are few, so that joining it does not gather a large stratum in one task."""
+    return F.broadcast(table) if rows <= FEW_STRATA else table
+
+
 def learn_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
     """``stratum, rule, cutoff`` of the certified rules, from rows ``doc, stratum, good, shares``.
 
@@ -136,11 +143,11 @@ def learn_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error:
     bins = (halves.where("not holdout").select("stratum", "good", F.explode("shares").alias("rule", "step"))
             .groupBy("stratum", "rule", "step").agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad")))
     proposed = materialize(bins.groupBy("stratum", "rule").applyInPandas(best_cutoff, "stratum string, rule string, cutoff int, gain double"))
-    ranked = proposed.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct((-F.col("gain")).alias("loss"), "rule", "cutoff"))).alias("rules"))
+    ranked = materialize(proposed.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct((-F.col("gain")).alias("loss"), "rule", "cutoff"))).alias("rules")))
     fired = F.expr("get(filter(sequence(0, size(rules) - 1), i -> shares[rules[i].rule] > rules[i].cutoff), 0)")
-    tested = (halves.where("holdout and good").join(ranked, "stratum").select("stratum", "rules", fired.alias("first"))
+    strata = ranked.count()
+    tested = (halves.where("holdout and good").join(per_stratum(ranked, strata), "stratum").select("stratum", "rules", fired.alias("first"))
               .groupBy("stratum", "first").agg(F.count(F.lit(1)).alias("n"), F.first("rules").alias("rules")))
-    strata = max(1, proposed.select("stratum").distinct().count())
 
     def certify(counts):
         import pandas as pd
@@ -150,7 +157,7 @@ def learn_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error:
         passed, rejected = [], 0
         for k, rule in enumerate(rules):
             rejected += int(by_rule.get(k, 0))
-            if not provably_rare(rejected, n, max_false_rejection, error / strata):
+            if not provably_rare(rejected, n, max_false_rejection, error / max(strata, 1)):
                 break
             passed.append((counts["stratum"].iloc[0], rule["rule"], rule["cutoff"]))
         return pd.DataFrame(passed, columns=["stratum", "rule", "cutoff"])
@@ -171,9 +178,9 @@ def judge_quality(
                            .withColumns({"shares": shares("measures"), "base_failed": base_failed("measures")}))
     marks = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("marked"), (F.col(label) > 0).alias("good")).distinct()
     labelled = measured.where("not base_failed").join(marks, F.col("doc") == F.col("marked")).select("doc", "stratum", "good", "shares")
-    cutoffs = learn_cutoffs(labelled, max_false_rejection, error).groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoff")).alias("rules"))
+    cutoffs = materialize(learn_cutoffs(labelled, max_false_rejection, error).groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoff")).alias("rules")))
     broken = F.coalesce(F.expr("transform(filter(rules, r -> shares[r.rule] > r.cutoff), r -> r.rule)"), F.array().cast("array<string>"))
-    return (measured.join(materialize(cutoffs), "stratum", "left").withColumn("broken_rules", broken)
+    return (measured.join(per_stratum(cutoffs, cutoffs.count()), "stratum", "left").withColumn("broken_rules", broken)
             .select(F.col("doc").alias(doc_id), "measures", "base_failed", "broken_rules", (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept")))
 
 

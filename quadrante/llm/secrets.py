@@ -86,7 +86,7 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
     Repeated rows and other paths with the same content get the same findings."""
     current = [r.name for r in rules]
     of_rules = F.filter("findings", lambda f: F.array_contains(F.col("rules"), F.concat(f["kind"], F.lit("@"), F.element_at(F.create_map(*[F.lit(x) for r in rules for x in (r.kind, str(r.version))]), f["kind"]))))
-    found = (ledger.where(F.arrays_overlap("rules", F.array(*map(F.lit, current)))).select("blob", of_rules.alias("findings"))
+    found = materialize(ledger.where(F.arrays_overlap("rules", F.array(*map(F.lit, current)))).select("blob", of_rules.alias("findings"))
              .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("findings"))).alias("findings")))
     blob = F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"), 256)
     return versions.select(F.col(f"`{path}`").alias(path), blob.alias("blob")).join(found, "blob", "left").select(path, "blob", "findings")

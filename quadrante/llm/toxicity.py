@@ -120,5 +120,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = docs.where(~held_out)
     toxic = bounded_sample(labels.where("toxic = 1"), "doc_id", TOXIC_ROWS).select("doc_id")
     unlabelled = bounded_sample(training.select("doc_id").join(labels.where("toxic = 1"), "doc_id", "left_anti"), "doc_id", UNLABELLED_ROWS)
-    model = learn_toxicity(training.join(toxic, "doc_id", "left_semi"), training.join(unlabelled, "doc_id", "left_semi"), min(max(float(prior), 0.001), 0.9))
+    # The samples are bounded, so their ids are sent to every task and no other text is moved.
+    pick = lambda ids: materialize(training.join(F.broadcast(ids), "doc_id", "left_semi"))
+    model = learn_toxicity(pick(toxic), pick(unlabelled), min(max(float(prior), 0.001), 0.9))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrante.operators import feeds as FD
 from quadrante.operators import ledger as L
 from quadrante.operators import members as M
 from quadrante.operators import panel as P
@@ -94,6 +95,11 @@ def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return format_locale_lines(panel.select(*P.PANEL_COLUMNS), keep=["ano"])
 
 
+def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Faulty lines of the ledger, member and registry feeds by kind of fault."""
+    return FD.feed_quality_report(*[read_table(spark, folder, t) for t in ("ledger_balances", "member_counts", "operator_registry")])
+
+
 # ------------------------------------------------------------- reference SQL
 
 _QUARTER = "(year({d})::varchar || 'Q' || quarter({d})::varchar)"
@@ -306,3 +312,24 @@ FROM (
 ANNUAL_STATEMENT_TOTALS_SQL = "SELECT ano, modalidade, " + ", ".join(
     f"{scaled_sql(f'coalesce({exact_sum_sql(m)}, 0)', '1e6')} AS {m}" for m in S.STATEMENT_MEASURES
 ) + ", count(DISTINCT operadora) AS n_ops FROM annual_statements GROUP BY ano, modalidade"
+
+
+def _faults_sql(table: str, entity: str, faults: dict[str, str]) -> str:
+    every = {**{name: (cond, "n") for name, cond in faults.items()}, "linha_repetida": ("n > 1", "n - 1"),
+             "sem_cadastro": (f"{entity} NOT IN (SELECT cd_operado FROM operator_registry)", "n")}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS tabela, '{name}' AS problema, coalesce(sum(CASE WHEN {cond} THEN {weight} END), 0)::bigint AS n_linhas, "
+        f"count(DISTINCT CASE WHEN {cond} THEN {entity} END) AS n_entidades FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) t"
+        for name, (cond, weight) in every.items())
+
+
+_LATE = " AND ".join(_YM_VALID.format(c=c) for c in ("mes", "id_cmpt")) + " AND id_cmpt > mes"
+
+FEED_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _faults_sql("ledger_balances", "reg_ans", {
+        "valor_invalido": "NOT regexp_full_match(vl_saldo_final, '-?[0-9]+(,[0-9]+)?')",
+        "data_invalida": "NOT regexp_full_match(data, '[0-9]{2}/[0-9]{2}/[0-9]{4}') OR try_strptime(data, '%d/%m/%Y') IS NULL"}),
+    _faults_sql("member_counts", "cd_operadora", {
+        "mes_invalido": f"NOT {_YM_VALID.format(c='mes')}", "benef_nulo": "nr_benef IS NULL", "publicacao_tardia": _LATE}),
+    """SELECT 'operator_registry', 'entidade_repetida', coalesce(sum(c), 0)::bigint, count(*)
+FROM (SELECT count(*) AS c FROM operator_registry GROUP BY cd_operado HAVING count(*) > 1) r"""])

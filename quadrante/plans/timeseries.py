@@ -76,6 +76,14 @@ def linear_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ST.linear_trend(_totals(spark, folder))
 
 
+def lagged_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.lagged_trend(_totals(spark, folder))
+
+
+def transform_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.transform_histograms(_totals(spark, folder))
+
+
 def ar_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ST.ar_forecast(_totals(spark, folder), p=4, horizon=12)
 

@@ -149,3 +149,43 @@ def test_walk_forward_matches_refits(spark):
         assert row.previsto == pytest.approx(float(np.array([1.0, v[origin - 1], v[origin - 2], v[origin - 3]]) @ b),
                                              rel=1e-6)
         assert row.real == v[origin]
+
+
+def _totals_frame(spark, series: dict[int, list[float]]):
+    rows = [(s, d.date(), float(v)) for s, y in series.items() for d, v in zip(pd.date_range("2010-02-05", periods=len(y), freq="7D"), y)]
+    return spark.createDataFrame(rows, "store long, week_date date, total double")
+
+
+def test_lagged_trend_against_lstsq(spark, sf001):
+    totals = Q.store_week_totals(spark, sf001)
+    got = ST.lagged_trend(totals).toPandas()
+    for s, g in list(_store_series(spark, sf001).items())[:5]:
+        y, d = g["total"].to_numpy(), pd.to_datetime(g["week_date"])
+        x = np.column_stack([np.ones(len(y) - 5), d.dt.year[5:] - 2010, d.dt.month[5:], *[y[5 - k:-k] for k in range(1, 6)]])
+        n_train = len(x) - -(-len(x) // 5)
+        b = np.linalg.lstsq(x[:n_train], y[5:][:n_train], rcond=None)[0]
+        mine = got[got.store == s].sort_values("week_date")
+        assert np.allclose(mine.ajustado.astype(float), x @ b, rtol=1e-6)
+        assert (mine.conjunto == "treino").sum() == n_train
+        rest = y[5:][n_train:]
+        r2 = 1 - ((rest - (x @ b)[n_train:]) ** 2).sum() / ((rest - rest.mean()) ** 2).sum()
+        assert mine.r2_teste.iloc[0] == pytest.approx(r2, rel=1e-6)
+
+
+def test_lagged_trend_without_unique_fit_is_null(spark):
+    got = ST.lagged_trend(_totals_frame(spark, {1: [5.0] * 60, 2: [1, 2, 3], 3: list(range(12))})).toPandas()
+    assert set(got.store) == {1, 3} and len(got) == 55 + 7
+    assert got[["ajustado", "r2_treino", "r2_teste"]].isna().all().all()
+
+
+def test_histograms_match_numpy_and_keep_every_value(spark):
+    rng = np.random.default_rng(3)
+    series = {1: list(np.exp(rng.normal(size=90))), 2: [4.0] * 7, 3: [3.0, 0.0, 2.0], 4: [1.0, 1.0, 1.0, 1.0, 9.0]}
+    got = ST.transform_histograms(_totals_frame(spark, series)).toPandas()
+    assert set(got.store) == {1, 2, 4}
+    for (s, form), g in got.sort_values("bin").groupby(["store", "forma"]):
+        v = {"original": np.asarray, "raiz": np.sqrt, "log": np.log}[form](np.array(series[s]))
+        assert g.n.sum() == len(v) and list(g.bin) == list(range(1, len(g) + 1))
+        assert list(np.histogram(v, bins=[*g.lo, g.hi.iloc[-1]])[0]) == list(g.n)
+    assert got[(got.store == 2) & (got.forma == "original")][["lo", "hi", "n"]].values.tolist() == [[3.5, 4.5, 7]]
+    assert len(got[(got.store == 4) & (got.forma == "original")]) == 4

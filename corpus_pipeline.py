@@ -21,11 +21,6 @@ from quadrante.session import checkpoint_dir
 from quadrante.sources.tables import read_table
 
 
-def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in the only column of ``removed``."""
-    return docs.join(removed.toDF("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the fixed and the certified quality rules keep."""
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
@@ -40,13 +35,18 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows that share an id are one document; rows without an id stay."""
+    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark passage."""
-    return without(docs, benchmark_hits(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("items") > 0).select("doc_id"))
+    """Documents without a benchmark passage; rows that share an id, or have none, are judged one by one."""
+    row_key = F.concat_ws(":", F.col("doc_id"), F.hex(F.xxhash64("text")))
+    hits = benchmark_hits(docs.select(row_key.alias("row_key"), "text"), read_table(spark, sf_dir, "benchmark"), "row_key")
+    return docs.join(hits.where(F.size("items") > 0).select("row_key"), row_key == F.col("row_key"), "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from quadrante.llm.common import bounded_sample, crc_bucket, map_texts
 from quadrante.sources.tables import read_table
 
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNDETERMINED = "und"
 SLOTS = 1 << 20
@@ -62,7 +61,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
         """Language and score; the score is the winner's part of the corrected hits of all languages."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         slots = slots_of(trigrams(text))
         hits = np.zeros(len(self.languages))

@@ -169,25 +169,30 @@ def judge_quality(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", stratum: str = "lang", label: str = "quality",
     max_false_rejection: float = 0.02, error: float = 0.05,
 ) -> DataFrame:
-    """``doc_id, measures, base_failed, broken_rules, kept`` per row of ``docs``.
+    """``doc_id, digest, measures, base_failed, broken_rules, kept`` per row of ``docs``; ``digest`` is the text's xxhash64.
 
     ``labels`` holds ``doc_id`` and ``label``: 1 for a good document, 0 for a bad one, null for neither. A null
     ``stratum`` is a stratum of its own. Null and empty texts have no words and fail the fixed rules. Rows that
     share an id are judged one by one."""
-    measured = materialize(docs.select(F.col(f"`{doc_id}`").alias("doc"), F.coalesce(F.col(f"`{stratum}`").cast("string"), F.lit("")).alias("stratum"), quality_measures(F.col(f"`{text}`")).alias("measures"))
+    measured = materialize(docs.select(F.col(f"`{doc_id}`").alias("doc"), F.coalesce(F.col(f"`{stratum}`").cast("string"), F.lit("")).alias("stratum"),
+                                       F.xxhash64(F.col(f"`{text}`")).alias("digest"), quality_measures(F.col(f"`{text}`")).alias("measures"))
                            .withColumns({"shares": shares("measures"), "base_failed": base_failed("measures")}))
     marks = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("marked"), (F.col(label) > 0).alias("good")).distinct()
     labelled = measured.where("not base_failed").join(marks, F.col("doc") == F.col("marked")).select("doc", "stratum", "good", "shares")
     cutoffs = materialize(learn_cutoffs(labelled, max_false_rejection, error).groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoff")).alias("rules")))
     broken = F.coalesce(F.expr("transform(filter(rules, r -> shares[r.rule] > r.cutoff), r -> r.rule)"), F.array().cast("array<string>"))
     return (measured.join(per_stratum(cutoffs, cutoffs.count()), "stratum", "left").withColumn("broken_rules", broken)
-            .select(F.col("doc").alias(doc_id), "measures", "base_failed", "broken_rules", (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept")))
+            .select(F.col("doc").alias(doc_id), "digest", "measures", "base_failed", "broken_rules", (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept")))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """The rows of ``docs``, all columns, that :func:`judge_quality` keeps. Rows without an id are kept if the fixed rules pass them."""
-    rejected = judge_quality(docs, labels, doc_id, **settings).where("not kept").select(F.col(doc_id).alias(free_name(docs, "rejected"))).distinct()
-    return docs.join(rejected, F.col(f"`{doc_id}`") == F.col(rejected.columns[0]), "left_anti")
+def keep_good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """The rows of ``docs``, all columns, that :func:`judge_quality` keeps.
+
+    A row is known by its id and its text, so rows that share an id, or have none, go or stay one by one."""
+    of, digest = free_name(docs, "rejected_doc"), free_name(docs, "rejected_digest")
+    verdicts = judge_quality(docs, labels, doc_id, text, **settings)
+    rejected = verdicts.where("not kept").select(F.col(doc_id).alias(of), F.col("digest").alias(digest)).distinct()
+    return docs.join(rejected, F.col(f"`{doc_id}`").eqNullSafe(F.col(of)) & (F.xxhash64(F.col(f"`{text}`")) == F.col(digest)), "left_anti")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

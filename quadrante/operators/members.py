@@ -61,6 +61,12 @@ def recode_funding(col: str = "tipo_financiamento"):
     return expr
 
 
+def _in_months(raw: DataFrame, start: str, end: str) -> DataFrame:
+    """Lines whose month text may lie inside [start, end]. A plain comparison of
+    the raw column, so the Parquet scan applies it before anything is summed."""
+    return raw.filter(F.col("mes").between(*[d[:7].replace("-", "") for d in (start, end)]))
+
+
 LABEL_COLUMNS = ["gr_modalidade", "gr_contratacao", "tipo_financiamento"]
 
 
@@ -106,6 +112,7 @@ def ingest_members(raw: DataFrame, start: str = "2017-09-01", end: str = "2022-0
     are bounded by the vocabulary of the feed, so adaptive execution turns
     the joins into broadcasts when they are small and keeps a shuffle join
     when they are not."""
+    raw = _in_months(raw, start, end)
     raw_keys = ["cd_operadora", "vigencia_plano", *LABEL_COLUMNS, "mes"]
     pre = raw.groupBy(*raw_keys).agg(
         F.sum(F.coalesce(F.col("nr_benef").cast("bigint"), F.lit(0).cast("bigint"))).alias("benef")) \
@@ -151,6 +158,7 @@ def average_member_stock(raw: DataFrame, start: str = "2017-09-01", end: str = "
     counts divided by three, and the number of reporting entities. Lines are
     summed per entity and raw month inside each task first; months are parsed
     once per distinct month text."""
+    raw = _in_months(raw, start, end)
     per = raw.groupBy(F.col("cd_operadora").alias("cd_ops"), _label_key(["mes"]).alias("_mes")).agg(
         F.sum(F.coalesce(F.col("nr_benef").cast("bigint"), F.lit(0).cast("bigint"))).alias("benef"))
     lines = per.join(member_months(raw, start, end), "_mes")

@@ -63,3 +63,20 @@ def row_history(df: DataFrame, keys: list[str], value: str, window: int, block:
     w = Window.partitionBy(*keys, "_block").orderBy("pos").rowsBetween(-window, -1)
     h = h.withColumn("historia", F.collect_list(value).over(w))
     return h.filter(~F.col("_halo") & (F.col("pos") > window)).drop("_block", "_halo")
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
+    """One row per group with a column for each entry of ``fractions``, interpolated
+    linearly between neighbours; nulls in ``value`` are left out. Values are
+    ranked in buckets of similar size, so a large group is shared by many tasks.
+    Without ``keys`` all rows are one group."""
+    v = F.col(value)
+    known = df.select(*keys, value).filter(v.isNotNull())
+    ranked = with_positions(known, keys, value, F.signum(v) * F.floor(8 * F.log1p(F.abs(v))))
+
+    def at(fraction: float) -> Column:
+        place = (F.col("n") - 1) * F.lit(fraction)
+        low, high = (F.max(F.when(F.col("pos") == near(place) + 1, v)) for near in (F.floor, F.ceil))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    return ranked.groupBy(*keys).agg(*[at(p).alias(name) for name, p in fractions.items()])

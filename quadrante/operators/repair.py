@@ -197,6 +197,24 @@ def repaired_panel(panel: DataFrame, settings: DataFrame) -> DataFrame:
     return attach_members(repair_all_segments(panel, settings), panel).select(*REPAIRED_COLUMNS)
 
 
+def audit_repair(seg: DataFrame, repaired_flags: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Annual totals of every entity before (``seg``) and after repair.
+
+    ``total_mantido`` tells whether both measures kept their annual total within
+    the relative ``tolerance``. An entity-year that the repair dropped stays with
+    ``descartado`` true and null later totals."""
+    year = SEGMENT + ["cd_ops", "ano"]
+    total = lambda when: [exact_sum(m).cast("double").alias(f"{m}_{when}") for m in MEASURES]
+    after = repaired_flags.groupBy(*year).agg(*total("depois"), F.bool_or("imputado").alias("i"), F.bool_or("suavizado").alias("s"))
+    kept = F.lit(True)
+    for m in MEASURES:
+        kept = kept & (F.abs(F.col(f"{m}_depois") - F.col(f"{m}_antes")) <= tolerance * F.abs(F.col(f"{m}_antes")))
+    return seg.groupBy(*year).agg(*total("antes")).join(after, year, "left").select(
+        *year, *[f"{m}_{when}" for m in MEASURES for when in ("antes", "depois")],
+        F.coalesce("i", F.lit(False)).alias("imputado"), F.coalesce("s", F.lit(False)).alias("suavizado"),
+        F.col("i").isNull().alias("descartado"), F.when(F.col("i").isNotNull(), kept).alias("total_mantido"))
+
+
 def repair_counts(repaired_flags: DataFrame) -> DataFrame:
     """Per segment: imputed and smoothed entity-years."""
     ey = repaired_flags.groupBy(*SEGMENT, "cd_ops", "ano").agg(

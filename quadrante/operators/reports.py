@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from quadrante.functions.numbers import round_half_even
 from quadrante.functions.periods import quarter_index
-from quadrante.functions.stats import interpolate, sorted_values
+from quadrante.operators.positions import exact_percentiles
 from quadrante.operators.summaries import SEGMENT, exact_sum, loss_ratio
+from quadrante.session import materialize
 
 
 # ------------------------------------------------------------------ rankings
@@ -65,30 +66,23 @@ def unit_cost_rows(panel: DataFrame) -> DataFrame:
 
 
 def unit_cost_profile(rows: DataFrame) -> DataFrame:
-    g = rows.groupBy("modalidade", "contratacao", "trimestre").agg(
+    by = ["modalidade", "contratacao", "trimestre"]
+    spread = exact_percentiles(rows, by, "dpb", {"p25": 0.25, "mediana": 0.5, "p75": 0.75})
+    return rows.groupBy(*by).agg(
         (F.sum(F.col("dpb") * F.col("benef")) / F.sum("benef")).alias("media_ponderada"),
         F.sum("benef").cast("bigint").alias("benef_total"),
         F.count_distinct("cd_ops").alias("n_ops"),
-        sorted_values("dpb").alias("_v"),
-        F.avg("dpb").alias("media"),
-        F.stddev_samp("dpb").alias("desvio"))
-    return g.select(
-        "modalidade", "contratacao", "trimestre", "media_ponderada", "benef_total", "n_ops",
-        F.element_at("_v", 1).alias("minimo"),
-        interpolate(F.col("_v"), 0.25).alias("p25"),
-        interpolate(F.col("_v"), 0.5).alias("mediana"),
-        interpolate(F.col("_v"), 0.75).alias("p75"),
-        F.element_at("_v", -1).alias("maximo"),
-        "media", "desvio")
+        F.min("dpb").alias("minimo"), F.max("dpb").alias("maximo"),
+        F.avg("dpb").alias("media"), F.stddev_samp("dpb").alias("desvio"),
+    ).join(spread, by).select(*by, "media_ponderada", "benef_total", "n_ops", "minimo", "p25", "mediana", "p75", "maximo", "media", "desvio")
 
 
 def tukey_fences(rows: DataFrame, value: str, by: list[str], whisker: float = 1.5) -> DataFrame:
     """Per group: lower and upper Tukey fences q1 - w*iqr and q3 + w*iqr."""
-    g = rows.groupBy(*by).agg(sorted_values(value).alias("_v"))
-    q1 = interpolate(F.col("_v"), 0.25)
-    q3 = interpolate(F.col("_v"), 0.75)
-    return g.select(*by, (q1 - F.lit(whisker) * (q3 - q1)).alias("limite_inferior"),
-                    (q3 + F.lit(whisker) * (q3 - q1)).alias("limite_superior"))
+    q1, q3 = F.col("q1"), F.col("q3")
+    return exact_percentiles(rows, by, value, {"q1": 0.25, "q3": 0.75}).select(
+        *by, (q1 - F.lit(whisker) * (q3 - q1)).alias("limite_inferior"),
+        (q3 + F.lit(whisker) * (q3 - q1)).alias("limite_superior"))
 
 
 def unit_cost_outliers(rows: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -102,12 +96,38 @@ def unit_cost_outliers(rows: DataFrame, whisker: float = 1.5) -> DataFrame:
                     .alias("outlier"))
 
 
-def iqr_trim(rows: DataFrame, value: str, by: list[str], whisker: float = 1.5) -> DataFrame:
-    """Rows within the inclusive fences of their group."""
-    fences = tukey_fences(rows, value, by, whisker)
-    return rows.join(fences, by).filter(
-        F.col(value).between(F.col("limite_inferior"), F.col("limite_superior"))).drop(
-        "limite_inferior", "limite_superior")
+def iqr_trim(rows: DataFrame, value: str, whisker: float = 1.5) -> DataFrame:
+    """Rows whose value lies within the Tukey fences of all rows, ends included."""
+    low, high = tukey_fences(rows, value, [], whisker).first()
+    return rows.filter(F.col(value).between(F.lit(low), F.lit(high)))
+
+
+def sector_cost_change(ledger: DataFrame, monthly: DataFrame, profile: DataFrame) -> DataFrame:
+    """Distribution of the quarterly change in monthly expense per member, by
+    contract type and weighted by members: over all rows (``aparado`` false) and
+    over those within the Tukey fences of the whole sector (true).
+
+    Covers established, active entities in quarters with expense, members and all
+    three months reported, whose preceding quarter qualifies too."""
+    unit = ["cd_ops", "contratacao", "trimestre"]
+    cost = ledger.groupBy(*unit).agg(exact_sum("despesa").cast("double").alias("despesa"))
+    members = (monthly.groupBy(*unit, "id_calendar").agg(F.sum("benef").alias("benef"))
+               .groupBy(*unit).agg(F.avg("benef").alias("benefm"), F.count(F.lit(1)).alias("n_meses")))
+    steady = profile.filter(~F.col("lg_cancelada") & ~F.col("lg_nova_ops")).select("cd_ops")
+    rows = (cost.join(members.filter("n_meses = 3 AND benefm > 0"), unit).join(steady, "cd_ops").filter("despesa > 0")
+            .select(*unit, "benefm", (F.col("despesa") / F.col("benefm") / 3).alias("dpb"), quarter_index("trimestre").alias("_q")))
+    w = Window.partitionBy("cd_ops", "contratacao").orderBy("_q")
+    rows = materialize(rows.withColumn("_before", F.when(F.lag("_q").over(w) == F.col("_q") - 1, F.lag("dpb").over(w)))
+                       .filter("_before IS NOT NULL")
+                       .select("cd_ops", "contratacao", "benefm", (100 * (F.col("dpb") / F.col("_before") - 1)).alias("vda")))
+    both = rows.withColumn("aparado", F.lit(False)).unionByName(iqr_trim(rows, "vda").withColumn("aparado", F.lit(True)))
+    by = ["contratacao", "aparado"]
+    spread = exact_percentiles(both, by, "vda", {"p25": 0.25, "mediana": 0.5, "p75": 0.75})
+    return both.groupBy(*by).agg(
+        F.count_distinct("cd_ops").alias("n_ops"), F.count(F.lit(1)).alias("n_obs"),
+        (F.sum(F.col("vda") * F.col("benefm")) / F.sum("benefm")).alias("media_ponderada"), F.sum("benefm").alias("benefm"),
+        F.min("vda").alias("minimo"), F.max("vda").alias("maximo"), F.avg("vda").alias("media"), F.stddev_samp("vda").alias("desvio"),
+    ).join(spread, by).select(*by, "n_ops", "n_obs", "benefm", "media_ponderada", "minimo", "p25", "mediana", "p75", "maximo", "media", "desvio")
 
 
 def unit_cost_change(rows: DataFrame) -> DataFrame:
@@ -218,16 +238,12 @@ def long_measures(seg: DataFrame, measures: list[str] = ("receita", "despesa"))
 
 
 def describe_measures(seg: DataFrame) -> DataFrame:
-    long = long_measures(seg)
-    g = long.groupBy(*SEGMENT, "ano", "medida").agg(
+    long, by = long_measures(seg), [*SEGMENT, "ano", "medida"]
+    spread = exact_percentiles(long, by, "valor", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return long.groupBy(*by).agg(
         F.count("valor").alias("n"), F.avg("valor").alias("media"), F.stddev_samp("valor").alias("desvio"),
-        sorted_values("valor").alias("_v"))
-    return g.select(*SEGMENT, "ano", "medida", "n", "media", "desvio",
-                    F.element_at("_v", 1).alias("minimo"),
-                    interpolate(F.col("_v"), 0.25).alias("p25"),
-                    interpolate(F.col("_v"), 0.5).alias("p50"),
-                    interpolate(F.col("_v"), 0.75).alias("p75"),
-                    F.element_at("_v", -1).alias("maximo"))
+        F.min("valor").alias("minimo"), F.max("valor").alias("maximo"),
+    ).join(spread, by).select(*by, "n", "media", "desvio", "minimo", "p25", "p50", "p75", "maximo")
 
 
 def measure_histogram(seg: DataFrame, bins: int = 10) -> DataFrame:

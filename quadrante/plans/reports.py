@@ -43,6 +43,10 @@ def unit_cost_change(spark: SparkSession, folder: str) -> DataFrame:
     return RE.unit_cost_change(_unit_cost_rows(spark, folder))
 
 
+def sector_cost_change(spark: SparkSession, folder: str) -> DataFrame:
+    return RE.sector_cost_change(PQ.quarterly_ledger_measures(spark, folder), PQ.member_ingest(spark, folder), PQ.operator_profile(spark, folder))
+
+
 def continuity_flags(spark: SparkSession, folder: str) -> DataFrame:
     monthly = PQ.member_ingest(spark, folder)
     from quadrante.operators.members import quarter_end_members
@@ -271,3 +275,27 @@ CROSS JOIN range(1, 1001) g(ponto)
 JOIN seg_long l USING ({_SEG}, medida)
 GROUP BY s.contratacao, s.modalidade, s.port_ops, s.medida, g.ponto, s.lo, s.step, s.n
 """)
+
+SECTOR_COST_CHANGE_SQL = compose(PQ.LEDGER_STEPS + PQ.MEMBER_STEPS + PQ.PROFILE_STEPS + [
+    ("cost", "SELECT cd_ops, contratacao, trimestre, sum(CAST(despesa AS DECIMAL(38,6)))::double AS despesa FROM quarterly_ledger_measures GROUP BY ALL"),
+    ("members", """
+SELECT cd_ops, contratacao, trimestre, avg(b) AS benefm, count(*) AS months
+FROM (SELECT cd_ops, contratacao, trimestre, id_calendar, sum(benef) AS b FROM member_ingest GROUP BY ALL) t GROUP BY cd_ops, contratacao, trimestre"""),
+    ("unit_cost", """
+SELECT c.cd_ops, c.contratacao, benefm, despesa / benefm / 3 AS dpb, left(c.trimestre, 4)::int * 4 + right(c.trimestre, 1)::int AS q
+FROM cost c JOIN members m ON m.cd_ops = c.cd_ops AND m.contratacao = c.contratacao AND m.trimestre = c.trimestre
+JOIN operator_profile p ON p.cd_ops = c.cd_ops
+WHERE NOT lg_cancelada AND NOT lg_nova_ops AND despesa > 0 AND benefm > 0 AND months = 3"""),
+    ("change", """
+SELECT a.cd_ops, a.contratacao, a.benefm, 100 * (a.dpb / b.dpb - 1) AS vda
+FROM unit_cost a JOIN unit_cost b ON b.cd_ops = a.cd_ops AND b.contratacao = a.contratacao AND b.q = a.q - 1"""),
+    ("fences", "SELECT quantile_cont(vda, 0.25) AS q1, quantile_cont(vda, 0.75) AS q3 FROM change"),
+    ("both_forms", """
+SELECT *, false AS aparado FROM change
+UNION ALL SELECT change.*, true FROM change, fences WHERE vda BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""),
+], """
+SELECT contratacao, aparado, count(DISTINCT cd_ops) AS n_ops, count(*) AS n_obs, sum(benefm) AS benefm,
+  sum(vda * benefm) / sum(benefm) AS media_ponderada, min(vda) AS minimo, quantile_cont(vda, 0.25) AS p25, median(vda) AS mediana,
+  quantile_cont(vda, 0.75) AS p75, max(vda) AS maximo, avg(vda) AS media, stddev_samp(vda) AS desvio
+FROM both_forms GROUP BY contratacao, aparado
+""")

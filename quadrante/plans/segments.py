@@ -6,6 +6,8 @@ state the same results in DuckDB SQL for testing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,14 @@ def repair_all_segments(spark: SparkSession, folder: str) -> DataFrame:
     return RP.repaired_panel(PQ.build_panel(spark, folder), repair_settings(spark, folder))
 
 
+def repaired_panel_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual totals before and after repair; logs how many entity-years changed theirs."""
+    panel, settings = PQ.build_panel(spark, folder), repair_settings(spark, folder)
+    audit = materialize(RP.audit_repair(RP.segment_panel(panel, settings), RP.repair_all_segments(panel, settings)))
+    logging.getLogger(__name__).info("entity-years whose total changed: %d", audit.filter("NOT total_mantido").count())
+    return audit
+
+
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.segment_summary(repair_all_segments(spark, folder), repair_settings(spark, folder))
 

@@ -14,6 +14,7 @@ CASES = [
     ("unit_cost_profile", Q.unit_cost_profile, Q.UNIT_COST_PROFILE_SQL),
     ("unit_cost_outliers", Q.unit_cost_outliers, Q.UNIT_COST_OUTLIERS_SQL),
     ("unit_cost_change", Q.unit_cost_change, Q.UNIT_COST_CHANGE_SQL),
+    ("sector_cost_change", Q.sector_cost_change, Q.SECTOR_COST_CHANGE_SQL),
     ("continuity_flags", Q.continuity_flags, Q.CONTINUITY_FLAGS_SQL),
     ("coverage_report", Q.coverage_report, Q.COVERAGE_REPORT_SQL),
     ("reconcile_sources", Q.reconcile_sources, Q.RECONCILE_SOURCES_SQL),
@@ -39,3 +40,15 @@ def test_histogram_counts_cover_rows(spark, sf001):
     a = seg.groupBy("contratacao", "modalidade", "port_ops").count()
     b = hist.groupBy("contratacao", "modalidade", "port_ops").agg(F.sum("n").alias("s"))
     assert a.join(b, ["contratacao", "modalidade", "port_ops"]).filter("count <> s").count() == 0
+
+
+def test_percentiles_of_uneven_groups(spark):
+    import numpy as np
+    from quadrante.operators.positions import exact_percentiles
+    rng = np.random.default_rng(8)
+    groups = {"a": rng.normal(0, 1e6, 501), "b": np.array([3.0]), "c": np.repeat([-2.0, 0.0, 5.5], [70, 1, 40]), "d": rng.normal(0, 1e-3, 200)}
+    rows = spark.createDataFrame([(k, float(x)) for k, v in groups.items() for x in v] + [("b", None)], "k string, x double")
+    found = {r["k"]: (r["low"], r["high"]) for r in exact_percentiles(rows, ["k"], "x", {"low": 0.1, "high": 0.75}).collect()}
+    assert all(np.allclose(found[k], np.percentile(v, [10, 75]), rtol=1e-12) for k, v in groups.items())
+    whole = exact_percentiles(rows, [], "x", {"half": 0.5}).first()["half"]
+    assert np.isclose(whole, np.median(np.concatenate(list(groups.values()))), rtol=1e-12)

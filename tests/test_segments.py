@@ -70,3 +70,22 @@ def test_smooth_worked_case(spark):
         .orderBy("trimestre").collect()
     assert [round(r.receita, 2) for r in out] == [21.25, 21.25, 21.25, 36.25]
     assert sum(r.receita for r in out) == pytest.approx(100.0)
+
+
+def test_audit_names_what_the_repair_did(spark, sf001):
+    from quadrante.plans import segments
+    audit = [r.asDict() for r in segments.repaired_panel_audit(spark, sf001).collect()]
+    year = ["contratacao", "modalidade", "port_ops", "cd_ops", "ano"]
+    assert {tuple(r[c] for c in year) for r in audit} == {tuple(r) for r in segments.segment_panel(spark, sf001).select(*year).collect()}
+    assert all(r["total_mantido"] is (None if r["descartado"] else True) for r in audit)
+    assert any(r["imputado"] for r in audit) and any(r["suavizado"] for r in audit)
+
+
+def test_audit_notices_changed_and_dropped_years(spark):
+    from quadrante.operators.repair import audit_repair
+    columns = "contratacao string, modalidade string, port_ops string, cd_ops string, ano int, trimestre string, receita double, despesa double"
+    before = [("c", "m", "p", e, 2018, "2018Q1", 100.0, 50.0) for e in ("same", "changed", "dropped")]
+    after = [(*before[0], True, False), (*before[1][:6], 100.0, 50.1, False, True)]
+    found = audit_repair(spark.createDataFrame(before, columns), spark.createDataFrame(after, columns + ", imputado boolean, suavizado boolean"))
+    assert {r["cd_ops"]: (r["imputado"], r["suavizado"], r["descartado"], r["total_mantido"]) for r in found.collect()} == {
+        "same": (True, False, False, True), "changed": (False, True, False, False), "dropped": (False, False, True, None)}

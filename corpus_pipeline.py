@@ -16,7 +16,7 @@ from quadrante.llm.decontamination import benchmark_hits
 from quadrante.llm.lines import drop_repeated_lines
 from quadrante.llm.packing import cut_documents, pack
 from quadrante.llm.quality import keep_good_documents
-from quadrante.llm.simhash import near_duplicates
+from quadrante.llm.simhash import drop_near_duplicates
 from quadrante.session import checkpoint_dir
 from quadrante.sources.tables import read_table
 
@@ -35,11 +35,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-
-    Rows that share an id are one document; rows without an id stay."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group; repeated rows and rows without an id are copies like any other."""
+    return drop_near_duplicates(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

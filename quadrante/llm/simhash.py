@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrante.llm.common import map_texts
+from quadrante.llm.common import free_name, map_texts
 from quadrante.llm.components import connected_components
 from quadrante.session import materialize
 from quadrante.sources.tables import read_table
@@ -78,13 +78,14 @@ def links_in_group(prints: np.ndarray, docs: np.ndarray, max_distance: int) -> l
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
-    """``doc, print`` per row of ``docs``; the fingerprint as a signed long with the same bits."""
+    """``doc, digest, print`` per row of ``docs``: the text's xxhash64, and the fingerprint as a signed long with the same bits."""
 
     def scan(batches):
-        for ids, texts in batches:
-            yield {"doc": ids, "print": np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64).tolist()}
+        for ids, digests, texts in batches:
+            yield {"doc": ids, "digest": digests, "print": np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64).tolist()}
 
-    return map_texts(docs, scan, {"doc": "long", "print": "long"}, doc_id, text)
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc"), F.xxhash64(F.col(f"`{text}`")).alias("digest"), F.col(f"`{text}`").alias("content"))
+    return map_texts(rows, scan, {"doc": "long", "digest": "long", "print": "long"}, "doc", "digest", "content")
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -137,6 +138,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return prints.join(groups, F.col("print") == F.col("of_print"), "left").select(F.col("doc").alias(doc_id), hexadecimal.alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row, all columns, of each near-duplicate group of ``docs``.
+
+    The row with the smallest id stays; rows without an id come last. A row is known by its id and its text, so rows that share
+    an id, or have none, go or stay one by one. Of rows that agree in both, one stays."""
+    rows = materialize(fingerprints(docs, doc_id, text, words).groupBy("doc", "digest", "print").agg(F.count(F.lit(1)).alias("copies")))
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "digest", "copies")).alias("first")
+    best = materialize(rows.groupBy("print").agg(first))
+    linked = connected_components(fingerprint_links(best.select(F.col("print").alias("doc"), "print"), max_distance))
+    grouped = best.join(linked, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("component", "print").alias("component"))
+    kept = materialize(grouped.agg(F.min("first").alias("first")).select("first.*"))
+
+    of, digest = free_name(docs, "listed_doc"), free_name(docs, "listed_digest")
+    listed = lambda keys: keys.select(F.col("doc").alias(of), F.col("digest").alias(digest))
+    same_row = F.col(f"`{doc_id}`").eqNullSafe(F.col(of)) & (F.xxhash64(F.col(f"`{text}`")) == F.col(digest))
+    others = rows.alias("r").join(kept.alias("k"), F.col("r.doc").eqNullSafe(F.col("k.doc")) & (F.col("r.digest") == F.col("k.digest")), "left_anti")
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return docs.join(listed(others), same_row, "left_anti")
+    once = docs.join(listed(others.select("doc", "digest").union(repeated.select("doc", "digest"))), same_row, "left_anti")
+    mark = free_name(docs, "row_digest")
+    single = docs.join(listed(repeated), same_row, "left_semi").withColumn(mark, F.xxhash64(F.col(f"`{text}`"))).dropDuplicates([doc_id, mark]).drop(mark)
+    return once.union(single)
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every row of ``documents``."""
     return near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))

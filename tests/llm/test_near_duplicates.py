@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from quadrante.llm.components import connected_components
-from quadrante.llm.simhash import anchors_near, fingerprint, fingerprint_links, near_duplicates, nearest_anchor
+from quadrante.llm.simhash import anchors_near, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates, nearest_anchor
 
 
 def groups_by_hand(nodes, linked):
@@ -74,3 +74,13 @@ def test_groups_of_odd_documents(table):
     found = {(r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()}
     assert found == {(4, 3), (3, 3), (9, 8), (8, 8), (7, 5), (5, 5), (None, 3)}
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_one_row_of_each_group_stays(table):
+    one, two, three, four = (" ".join(f"{of}{k}" for k in range(200)) for of in ("one", "two", "three", "four"))
+    docs = table((1, one), (2, two), (2, one), (3, three), (3, three), (4, three.upper()), (None, four), (None, four), (None, four.upper()), (None, two), (9, None), (8, ""))
+    kept = drop_near_duplicates(docs)
+    found = sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in kept.collect())
+    assert found == [(0, four), (1, one), (2, two), (3, three), (8, "")] and kept.columns == docs.columns
+    assert drop_near_duplicates(docs.where("doc_id in (1, 2)")).count() == 2
+    assert drop_near_duplicates(docs.where("false")).count() == 0

@@ -44,8 +44,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     cleaned = line_dedup(spark, good, folder)
     assert {r["doc_id"] for r in cleaned.collect() if BOILERPLATE in r["text"]} == {1} and ids(cleaned) == ids(good)
     single = simhash_dedup(spark, good, folder)
-    assert ids(single) == [*clean, 31, None]
-    assert ids(benchmark_decontamination(spark, single, folder)) == clean
+    assert ids(single) == [*range(1, 21), 31, None]
+    assert ids(benchmark_decontamination(spark, single, folder)) == [*range(1, 21)]
     assert all(set(x.columns) == set(docs.columns) for x in (good, cleaned, single))
 
 

@@ -1,11 +1,13 @@
 """Quality rules whose thresholds are certified to reject few good documents.
 
 Each rule measures one kind of damage as a share between 0 and 1. Labelled documents are split in two halves. On
-the first, every stratum and rule gets the cutoff that best separates bad from good documents. On the second, the
-holdout, the rules of a stratum are switched on one after another, best first, as long as an exact
-binomial test shows that the rules on so far reject at most ``max_false_rejection`` of the good documents. The error
-probability is divided by the number of strata; testing in a fixed order and stopping at the first failure needs no
-further correction. A stratum with too few labels to prove anything gets no rules and keeps its documents."""
+the first, every stratum and rule gets a ladder of cutoffs from strict to loose, and the ladders of a stratum are joined to
+one that loosens one rule at a time. On the second, the holdout, an exact binomial test climbs it as long as all rules
+together provably reject at most ``max_false_rejection`` of the good documents; the loosest setting that passes holds.
+Testing in a fixed order and stopping at the first failure needs no correction. So that a rule that fails does not
+switch off the others, there is one joined ladder per rule, on which that rule comes last, and the error probability is
+divided by the number of rules and strata. A stratum with too few labels to prove anything gets no rules and keeps its
+documents."""
 
 from __future__ import annotations
 
@@ -30,6 +32,8 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 FEW_STRATA = 10_000
 #: Steps of the share scale on which cutoffs lie.
 STEPS = 1000
+#: Cutoffs that a rule's ladder has at most, and how many bad documents must go for each good one, both as shares of their kind.
+RUNGS, GOOD_WEIGHT = 9, 10
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "capitals": ("n_upper", "word_chars"),
@@ -105,20 +109,53 @@ def shares(of: str) -> Column:
     return F.create_map(*pairs)
 
 
-def best_cutoff(bins):
-    """The cutoff of one stratum and rule: most bad documents above it, each good one above it costing ten bad ones.
+def cutoff_ladder(bins, max_false_rejection: float):
+    """Cutoffs of one stratum and rule from strict to loose, each with a larger gain than the one before.
 
-    Among equals it is the middle of the range. No row if no cutoff gains anything."""
+    The gain is the share of bad documents above the cutoff less GOOD_WEIGHT times that of good ones. Every rung is the best
+    cutoff that rejects at most some part of ``max_false_rejection``; among equals it is the middle of the range."""
     import pandas as pd
 
     good, bad = np.zeros(STEPS + 2), np.zeros(STEPS + 2)
     np.add.at(good, bins["step"], bins["good"])
     np.add.at(bad, bins["step"], bins["bad"])
-    above = lambda x: x.sum() - np.cumsum(x)
-    gain = above(bad) / max(bad.sum(), 1) - 10 * above(good) / max(good.sum(), 1)
-    best = np.flatnonzero(gain == gain.max())
-    found = [(bins["stratum"].iloc[0], bins["rule"].iloc[0], int(best[len(best) // 2]), float(gain.max()))]
-    return pd.DataFrame(found if gain.max() > 0 else [], columns=["stratum", "rule", "cutoff", "gain"])
+    above = lambda x: (x.sum() - np.cumsum(x)) / max(x.sum(), 1)
+    lost = above(good)
+    gain = above(bad) - GOOD_WEIGHT * lost
+    cutoffs, reached = [], 0.0
+    for most in np.linspace(0, max_false_rejection, RUNGS):
+        top = gain[lost <= most].max()
+        if top > reached:
+            best = np.flatnonzero((lost <= most) & (gain == top))
+            cutoffs.append(int(best[len(best) // 2]))
+            reached = top
+    found = [(bins["stratum"].iloc[0], bins["rule"].iloc[0], cutoffs)] if cutoffs else []
+    return pd.DataFrame(found, columns=["stratum", "rule", "cutoffs"])
+
+
+def joint_ladder(depth: np.ndarray, heights: np.ndarray, good: np.ndarray, bad: np.ndarray, last: int) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """``gain, rungs, rejected`` of settings of all rules, from strict to loose; rule ``last`` is off until the others are set.
+
+    Row i of ``depth`` says how many cutoffs of each rule, of ``heights``, the ``good[i]`` and ``bad[i]`` documents exceed. Each
+    setting loosens one rule of the setting before, where that gains bad documents for the fewest good ones."""
+    rungs, reached, ladder = np.zeros_like(heights), 0.0, []
+    for open_rules in ([k for k in range(len(heights)) if k != last], [last]):
+        while True:
+            steps = []
+            for rule in open_rules:
+                for rung in range(rungs[rule] + 1, heights[rule] + 1):
+                    wanted = np.where(np.arange(len(heights)) == rule, rung, rungs)
+                    rejected = (depth + wanted > heights).any(axis=1)
+                    lost = good[rejected].sum() / max(good.sum(), 1)
+                    gain = bad[rejected].sum() / max(bad.sum(), 1) - GOOD_WEIGHT * lost
+                    if gain > reached + 1e-12:
+                        steps.append((lost, -gain, rule, rung, wanted, rejected))
+            if not steps:
+                break
+            _, loss, _, _, rungs, rejected = min(steps, key=lambda s: s[:4])
+            reached = -loss
+            ladder.append((reached, rungs, rejected))
+    return ladder
 
 
 def provably_rare(rejected: int, n: int, limit: float, error: float) -> bool:
@@ -142,27 +179,31 @@ def learn_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error:
     halves = labelled.withColumn("holdout", F.pmod(F.xxhash64("doc"), F.lit(2)) == 1)
     bins = (halves.where("not holdout").select("stratum", "good", F.explode("shares").alias("rule", "step"))
             .groupBy("stratum", "rule", "step").agg(F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad")))
-    proposed = materialize(bins.groupBy("stratum", "rule").applyInPandas(best_cutoff, "stratum string, rule string, cutoff int, gain double"))
-    ranked = materialize(proposed.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct((-F.col("gain")).alias("loss"), "rule", "cutoff"))).alias("rules")))
-    fired = F.expr("get(filter(sequence(0, size(rules) - 1), i -> shares[rules[i].rule] > rules[i].cutoff), 0)")
-    strata = ranked.count()
-    tested = (halves.where("holdout and good").join(per_stratum(ranked, strata), "stratum").select("stratum", "rules", fired.alias("first"))
-              .groupBy("stratum", "first").agg(F.count(F.lit(1)).alias("n"), F.first("rules").alias("rules")))
-
-    def certify(counts):
+    proposed = bins.groupBy("stratum", "rule").applyInPandas(lambda b: cutoff_ladder(b, max_false_rejection), "stratum string, rule string, cutoffs array<int>")
+    ladders = materialize(proposed.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct("rule", "cutoffs"))).alias("rules")))
+    strata = ladders.count()
+    depth = F.expr("transform(rules, r -> size(filter(r.cutoffs, c -> shares[r.rule] > c)))")
+    of = lambda name, rows: F.count_if(F.expr(rows)).alias(name)
+    cells = (halves.join(per_stratum(ladders, strata), "stratum").withColumn("depth", depth).groupBy("stratum", "depth")
+             .agg(of("good", "good and not holdout"), of("bad", "not good and not holdout"), of("held", "good and holdout"), F.first("rules").alias("rules")))
+
+    def certify(cells):
         import pandas as pd
 
-        rules, n = counts["rules"].iloc[0], int(counts["n"].sum())
-        by_rule = dict(zip(counts["first"], counts["n"], strict=True))
-        passed, rejected = [], 0
-        for k, rule in enumerate(rules):
-            rejected += int(by_rule.get(k, 0))
-            if not provably_rare(rejected, n, max_false_rejection, error / max(strata, 1)):
-                break
-            passed.append((counts["stratum"].iloc[0], rule["rule"], rule["cutoff"]))
+        rules = cells["rules"].iloc[0]
+        depth, heights = np.array(cells["depth"].tolist()), np.array([len(r["cutoffs"]) for r in rules])
+        good, bad, held = (cells[c].to_numpy() for c in ("good", "bad", "held"))
+        best, chosen = 0.0, np.zeros_like(heights)
+        for last in range(len(rules)):
+            for gain, rungs, rejected in joint_ladder(depth, heights, good, bad, last):
+                if not provably_rare(int(held[rejected].sum()), int(held.sum()), max_false_rejection, error / (strata * len(rules))):
+                    break
+                if gain > best:
+                    best, chosen = gain, rungs
+        passed = [(cells["stratum"].iloc[0], r["rule"], int(r["cutoffs"][k - 1])) for r, k in zip(rules, chosen, strict=True) if k]
         return pd.DataFrame(passed, columns=["stratum", "rule", "cutoff"])
 
-    return tested.groupBy("stratum").applyInPandas(certify, "stratum string, rule string, cutoff int")
+    return cells.groupBy("stratum").applyInPandas(certify, "stratum string, rule string, cutoff int")
 
 
 def judge_quality(

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from quadrante.llm.decontamination import benchmark_hits, words_hit
 from quadrante.llm.lines import drop_repeated_lines
-from quadrante.llm.quality import judge_quality, keep_good_documents, measure, provably_rare, repeated_words
+from quadrante.llm.quality import judge_quality, keep_good_documents, learn_cutoffs, measure, provably_rare, repeated_words
 
 LONG = "a line that is long enough"
 
@@ -88,6 +88,16 @@ def test_too_few_labels_reject_nothing(spark, table):
     assert all(r["kept"] for r in judge_quality(table(*clean), labels.where("false")).collect())
 
 
+def test_a_rule_that_costs_too_much_is_tightened_and_leaves_the_others_on(spark):
+    """Of the good documents 4% have as many symbols as half of the bad ones; a third of the bad ones has more, the rest has capitals."""
+    share = lambda symbols, capitals=0: {"symbols": symbols, "capitals": capitals, "repetition": 0, "repeated_lines": 0}
+    good = [(k, "en", True, share(300 if k % 25 == 0 else 10)) for k in range(3000)]
+    bad = [(3000 + k, "en", False, share(*[(300,), (300,), (300,), (600,), (600,), (10, 500)][k % 6])) for k in range(1200)]
+    rows = spark.createDataFrame(good + bad, "doc long, stratum string, good boolean, shares map<string, int>")
+    cutoffs = {r["rule"]: r["cutoff"] for r in learn_cutoffs(rows).collect()}
+    assert set(cutoffs) == {"symbols", "capitals"} and 300 <= cutoffs["symbols"] < 600 and 0 <= cutoffs["capitals"] < 500
+
+
 def hits_by_hand(text, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, covered, held = split(text), set(), set()

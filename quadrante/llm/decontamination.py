@@ -106,8 +106,8 @@ def benchmark_hits(
     found = [scan_block(docs, doc_id, text, [tuple(r) for r in items.where(of_block == k).collect()], window) for k in range(blocks)]
     result, others = found[0], [f.where(F.size("items") > 0) for f in found[1:]]
     if others:
-        more = reduce(DataFrame.union, others).groupBy("doc", "digest").agg(*[F.flatten(F.collect_list(c)).alias(f"more_{c}") for c in ("starts", "ends", "items")])
-        result = result.join(more, ["doc", "digest"], "left").withColumns(
+        more = reduce(DataFrame.union, others).groupBy(F.col("doc").alias("more_doc"), F.col("digest").alias("more_digest")).agg(*[F.flatten(F.collect_list(c)).alias(f"more_{c}") for c in ("starts", "ends", "items")])
+        result = result.join(more, F.col("doc").eqNullSafe(F.col("more_doc")) & (F.col("digest") == F.col("more_digest")), "left").withColumns(
             {c: F.when(F.col(f"more_{c}").isNull(), F.col(c)).otherwise(F.concat(c, f"more_{c}")) for c in ("starts", "ends", "items")})
     return result.select(F.col("doc").alias(doc_id), "n_words", "starts", "ends", F.array_sort(F.array_distinct("items")).alias("items"))
 

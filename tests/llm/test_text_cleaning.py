@@ -117,9 +117,11 @@ def test_benchmark_hits_match_brute_force(spark, table):
     some = lambda n: " ".join(rng.choice(["the", "The", "of", "a", "rare", "Één", "x9"]) for _ in range(n))
     items = [(k, some(rng.randrange(1, 14))) for k in range(2, 25)] + [(30, "only-two"), (31, None), (32, "!?"), (33, ""), (2, "second passage of one item")]
     texts = [(k, some(rng.randrange(80))) for k in range(40)] + [(50, None), (51, ""), (52, "so ONLY, two."), (53, items[0][1] + "\n" + items[3][1]), (53, "again")]
+    texts += [(None, " ".join(t for _, t in items if t)), (None, "only two"), (None, "again")]
     bench = spark.createDataFrame([(*i, "extra") for i in items] + [(None, "the of", "extra")], "item_id int, text string, doc string")
-    expected = sorted((i, *hits_by_hand(t, [x for x in items if x[1]])) for i, t in texts)
+    by_id = lambda rows: sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, *r[1:]))
+    expected = by_id((i, *hits_by_hand(t, [x for x in items if x[1]])) for i, t in texts)
     for block in (1 << 20, 100):
         found = benchmark_hits(table(*texts), bench, block_chars=block).select("doc_id", "n_words", words_hit().alias("hit"), "items").collect()
-        assert sorted(map(tuple, found)) == expected
+        assert by_id(map(tuple, found)) == expected
     assert all(not r["items"] for r in benchmark_hits(table(*texts), bench.where("false")).collect())

@@ -24,6 +24,13 @@ ADDRESS = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"[:\x20]*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
+#: Characters of a bank account number by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK", "21": "CH HR LI LV",
+    "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL", "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST",
+    "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA",
+    "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU",
+}.items() for country in countries.split()}
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/]+")
 
 
@@ -55,10 +62,23 @@ def valid_iban(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_length(candidate: str) -> int:
+    """Characters of ``candidate``, blanks included, that its leading bank account takes; 0 if there is no valid one.
+
+    Words may follow the account. Its country says where it ends; for an unlisted country it is the longest valid one."""
+    ends = [k for k, c in enumerate(candidate, 1) if c != " "]
+    known = IBAN_LENGTHS.get(candidate[:2])
+    for n in [known] if known else range(len(ends), 14, -1):
+        if n <= len(ends) and valid_iban(candidate[: ends[n - 1]].replace(" ", "")):
+            return ends[n - 1]
+    return 0
+
+
 def personal_spans(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, rank of the kind, end)`` of every identifier, by start; code points, end exclusive.
 
-    Spans of one kind do not overlap: the leftmost wins, and one that fails its check uses up its characters."""
+    Spans of one kind do not overlap: the leftmost wins, and one that fails its check uses up its characters, except
+    for bank accounts, whose end only the check can tell."""
     text = text or ""
     found: list[tuple[int, int, int]] = []
     after = dict.fromkeys(KINDS, 0)
@@ -90,7 +110,8 @@ def personal_spans(text: str | None) -> list[tuple[int, int, str]]:
                 take("phone", at, match.end(), 10 <= sum(map(str.isdigit, match[0])) <= 15)
         elif cue == "iban":
             if at >= after["iban"] and (match := IBAN.match(text, last + 1)):
-                take("iban", match.start(1), match.end(), valid_iban(match[1].replace(" ", "")))
+                length = account_length(match[1])
+                take("iban", match.start(1), match.start(1) + length, length > 0)
         elif match := LOGIN.match(text, at):
             start = at
             while start > after["login_url"] and text[start - 1].isascii() and text[start - 1].isalpha():

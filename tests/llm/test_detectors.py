@@ -7,7 +7,7 @@ import re
 from dataclasses import replace
 
 from quadrante.llm.language import identify_languages, learn_filters
-from quadrante.llm.personal import CARD, PHONE, find_personal_data, luhn, personal_spans
+from quadrante.llm.personal import CARD, PHONE, find_personal_data, luhn, personal_spans, valid_iban
 from quadrante.llm.secrets import RULES, scan_unseen, secrets_by_path
 from quadrante.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -68,6 +68,17 @@ def test_accounts_and_logins_are_validated():
     assert [(text[a:b], kind) for a, b, kind in personal_spans(text) if kind in ("iban", "login_url")] == [("DE89 3704 0044 0532 0130 00", "iban"), ("ftp://ann:pw@host", "login_url")]
 
 
+def test_accounts_end_before_the_next_word():
+    # Sample numbers from the standard's documentation; XX is no country.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+    accounts.append(next(a for k in range(2, 99) if valid_iban((a := f"XX{k:02} 0000 0000 0000 000").replace(" ", ""))))
+    for account in accounts:
+        for after in ("", " BIC COBADEFF", " Bank", " 12 EUR", " IBAN DE00 3704", ". A"):
+            for before in ("IBAN ", "IBAN DE00 3704 0044 0532 0130 00 IBAN: "):
+                text = before + account + after
+                assert [text[a:b] for a, b, kind in personal_spans(text) if kind == "iban"] == [account], text
+
+
 def test_languages_of_held_out_texts(spark, table):
     rng = random.Random(6)
     words = {"aa": ["kato", "miru", "sena", "toki"], "bb": ["grund", "schaf", "wald", "ernst"], "cc": ["éau", "forêt", "çalin", "noël"]}

@@ -14,6 +14,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPLIT_SINGLE_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 END_OF_TEXT = "<|endoftext|>"
 WIDE_SPACE = re.compile(r"\s\s")
+#: White-space characters in a row that the fast encoder is not given.
+LONG_RUN = 10_000
+SPACES = re.compile(r"\s{2,}")
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -21,26 +24,49 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
+def token_ranks(folder: str) -> dict[bytes, int]:
+    """The bytes of each token and its id."""
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=4)
-def encoder(folder: str) -> Callable[[str | None], list[int]]:
-    """A function from a text to its token ids, without special tokens added; null gives none.
+def plain_encoder(folder: str) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids that knows no special tokens: their strings are plain text.
 
-    The rank file holds the same vocabulary as the JSON file and encodes several times faster. Texts that
-    spell out the end-of-text marker go through the JSON file, which gives the marker an id of its own."""
+    The rank file holds the same vocabulary as the JSON file and encodes several times faster, but its split pattern runs
+    out of stack on very long runs of white space. Texts with such runs go through the JSON file."""
     import tiktoken
     from tokenizers import Tokenizer
 
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = token_ranks(folder)
     make = lambda name, split: tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
     general, single = make("general", SPLIT).encode_ordinary, make("single", SPLIT_SINGLE_SPACES).encode_ordinary
-    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    exact.encode_special_tokens = True
+
+    def encode(text: str) -> list[int]:
+        if not WIDE_SPACE.search(text):
+            return single(text)
+        if len(text) > LONG_RUN and any(run.end() - run.start() > LONG_RUN for run in SPACES.finditer(text)):
+            return exact.encode(text, add_special_tokens=False).ids
+        return general(text)
+
+    return encode
+
+
+@lru_cache(maxsize=4)
+def encoder(folder: str) -> Callable[[str | None], list[int]]:
+    """A function from a text to its token ids, without special tokens added; null gives none.
+
+    Texts that spell out the end-of-text marker go through the JSON file, which gives the marker an id of its own."""
+    from tokenizers import Tokenizer
+
+    plain, marked = plain_encoder(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
     def encode(text: str | None) -> list[int]:
         if not text:
             return []
-        if END_OF_TEXT in text:
-            return reference.encode(text, add_special_tokens=False).ids
-        return general(text) if WIDE_SPACE.search(text) else single(text)
+        return marked.encode(text, add_special_tokens=False).ids if END_OF_TEXT in text else plain(text)
 
     return encode

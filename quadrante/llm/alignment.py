@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrante.llm.common import map_texts
-from quadrante.llm.tokens import plain_encoder, token_ranks, tokenizer_folder
+from quadrante.llm.tokens import WIDE_SPACE, plain_encoder, token_ranks, tokenizer_folder
 from quadrante.session import materialize
 from quadrante.sources.tables import read_table
 
@@ -31,6 +31,8 @@ HALF = 32
 
 #: Tokens of each side that are looked at together; more if they have no common end.
 WINDOW = 1 << 16
+#: Words that an aligner remembers at once.
+KNOWN_WORDS = 400_000
 
 
 class Tokens:
@@ -38,7 +40,7 @@ class Tokens:
 
     def __init__(self, encode: Callable[[str], list[int]], pieces: list[bytes]) -> None:
         self.encode, self.pieces = encode, pieces
-        self.sizes, self.names = list(map(len, pieces)), list(map(str, range(len(pieces))))
+        self.sizes = list(map(len, pieces))
 
 
 @lru_cache(maxsize=2)
@@ -55,10 +57,10 @@ def vocabularies(folder: str) -> tuple[Tokens, Tokens]:
     return Tokens(lambda text: plain(" " + text), sorted(ranks, key=ranks.get)), Tokens(model.encode, pieces)
 
 
-def groups(a: list[int], b: list[int], first: Tokens, second: Tokens) -> Iterator[tuple[list[int], list[int]]]:
-    """The id lists of both sides cut at every byte where a token of either side ends.
+def common_ends(a: list[int], b: list[int], first: Tokens, second: Tokens) -> Iterator[tuple[list[int], list[int]]]:
+    """Where tokens of both sides end at one byte, as the numbers of tokens up to there on either side, in order.
 
-    Both must spell the same bytes. Long lists are cut window by window, so memory does not grow with the text."""
+    Both lists must spell the same bytes. Long lists are handled window by window, so memory does not grow with the text."""
     i = j = 0
     width = WINDOW
     while i < len(a):
@@ -66,10 +68,9 @@ def groups(a: list[int], b: list[int], first: Tokens, second: Tokens) -> Iterato
         others = dict(zip(accumulate(map(second.sizes.__getitem__, b[j : j + width])), range(j + 1, len(b) + 1)))
         common = sorted(ends.keys() & others.keys())
         width = WINDOW if common else 2 * width
-        for end in common:
-            k, m = ends[end], others[end]
-            yield a[i:k], b[j:m]
-            i, j = k, m
+        if common:
+            yield list(map(ends.__getitem__, common)), list(map(others.__getitem__, common))
+            i, j = ends[common[-1]], others[common[-1]]
 
 
 def links_of(a: list[int], b: list[int], first: Tokens, second: Tokens) -> list[int]:
@@ -92,34 +93,88 @@ def links_of(a: list[int], b: list[int], first: Tokens, second: Tokens) -> list[
             ahead -= second.sizes[b[m]]
 
 
-def align(text: str | None, first: Tokens, second: Tokens) -> tuple[int, int, int, str, np.ndarray]:
-    """Tokens on both sides, groups, the SHA-256 of their written form, and all links in order.
-
-    Groups are written ``a1,a2|b1;a3|b2,b3``. Texts without tokens, and those that the second vocabulary changes, give zeros, an
-    empty string and no links."""
-    nothing = 0, 0, 0, "", np.zeros(0, np.int64)
-    if not text:
-        return nothing
-    b = second.encode(text)
-    if b"".join(map(second.pieces.__getitem__, b)) != b" " + text.encode():
-        return nothing
-    a = first.encode(text)
-    digest, links, parts, written, n = hashlib.sha256(), [], [], [], 0
-    for x, y in groups(a, b, first, second):
-        if len(x) == len(y) == 1:
-            links.append(x[0] << HALF | y[0])
-            written.append(f"{first.names[x[0]]}|{second.names[y[0]]}")
-        else:
-            links += links_of(x, y, first, second)
-            written.append(",".join(map(first.names.__getitem__, x)) + "|" + ",".join(map(second.names.__getitem__, y)))
-        if len(written) >= WINDOW:
-            digest.update((";" * (n > 0) + ";".join(written)).encode())
-            parts.append(np.array(links, np.int64))
-            n += len(written)
-            written, links = [], []
-    if written:
-        digest.update((";" * (n > 0) + ";".join(written)).encode())
-    return len(a), len(b), n + len(written), digest.hexdigest(), np.concatenate([*parts, np.array(links, np.int64)])
+#: Tokens of the first side, the written form and the links of a stretch of text.
+Part = tuple[int, str, list[int]]
+
+
+class Aligner:
+    """Aligns texts, and remembers the words it has seen.
+
+    No token of either side goes beyond the blank before a word, if blanks stand alone. So every word is a slice of its own, and each distinct word
+    is aligned once. Other texts are aligned as a whole."""
+
+    def __init__(self, first: Tokens, second: Tokens) -> None:
+        self.first, self.second, self.known = first, second, {}
+        self.by_word = not any(b" " in piece.lstrip(b" ") for piece in second.pieces)
+
+    def whole(self, text: str) -> Iterator[Part | None]:
+        """The parts of a text, window by window; null if the second vocabulary changes the text."""
+        b = self.second.encode(text)
+        if b"".join([self.second.pieces[x] for x in b]) != b" " + text.encode():
+            yield None
+            return
+        a, i, j = self.first.encode(text), 0, 0
+        if len(a) == 1 or len(b) == 1:
+            yield len(a), ",".join(map(str, a)) + "|" + ",".join(map(str, b)), links_of(a, b, self.first, self.second)
+            return
+        for ends, others in common_ends(a, b, self.first, self.second):
+            written: list[str] = []
+            links: list[int] = []
+            start = i
+            for k, m in zip(ends, others):
+                if k - i == m - j == 1:
+                    x, y = a[i], b[j]
+                    written.append(f"{x}|{y}")
+                    links.append(x << HALF | y)
+                else:
+                    x, y = a[i:k], b[j:m]
+                    written.append(",".join(map(str, x)) + "|" + ",".join(map(str, y)))
+                    links += links_of(x, y, self.first, self.second)
+                i, j = k, m
+            yield i - start, ";".join(written), links
+
+    def words(self, words: list[str]) -> list[Part | None]:
+        """One part for each word."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        for word in [w for w in set(words) if w not in self.known]:
+            parts = list(self.whole(word))
+            self.known[word] = None if None in parts else parts[0] if len(parts) == 1 else (sum(p[0] for p in parts), ";".join(p[1] for p in parts), [x for p in parts for x in p[2]])
+        return [self.known[word] for word in words]
+
+    def parts(self, text: str) -> Iterator[list[Part | None]]:
+        if not self.by_word or text[-1].isspace() or WIDE_SPACE.search(" " + text):
+            yield from ([part] for part in self.whole(text))
+            return
+        words = text.split(" ")
+        for start in range(0, len(words), WINDOW):
+            yield self.words(words[start : start + WINDOW])
+
+    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
+        """Tokens on both sides, groups, the SHA-256 of their written form, and all links.
+
+        Groups are written ``a1,a2|b1;a3|b2,b3``. Texts without tokens, and those that the second vocabulary changes, give zeros, an
+        empty string and no links."""
+        nothing = 0, 0, 0, "", np.zeros(0, np.int64)
+        if not text:
+            return nothing
+        digest, links, n_a, n_groups = hashlib.sha256(), [], 0, 0
+        for parts in self.parts(text):
+            if None in parts:
+                return nothing
+            written = ";".join([p[1] for p in parts])
+            digest.update((";" * (n_groups > 0) + written).encode())
+            n_a, n_groups = n_a + sum([p[0] for p in parts]), n_groups + written.count(";") + 1
+            links.append(np.array([x for p in parts for x in p[2]], np.int64))
+        found = np.concatenate(links)
+        # Inside a group every further token of either side adds one link.
+        return n_a, len(found) + n_groups - n_a, n_groups, digest.hexdigest(), found
+
+
+@lru_cache(maxsize=1)
+def aligner(folder: str) -> Aligner:
+    """One aligner for all tasks of a process, so that its words are remembered."""
+    return Aligner(*vocabularies(folder))
 
 
 def aligned_documents(docs: DataFrame, doc_id: str, text: str, tokenizers: str | None) -> DataFrame:
@@ -131,11 +186,11 @@ def aligned_documents(docs: DataFrame, doc_id: str, text: str, tokenizers: str |
              "links": "binary", "pairs": "binary", "times": "binary"}
 
     def work(batches):
-        first, second = vocabularies(folder)
+        align = aligner(folder).align
         bundle, waiting, held = TaskContext.get().partitionId() << HALF, [], 0
         for ids, texts in batches:
             for i, t in zip(ids, texts, strict=True):
-                waiting.append((i, *align(t, first, second)))
+                waiting.append((i, *align(t)))
                 held += len(waiting[-1][-1]) + 1
                 if held >= BUNDLE_LINKS:
                     yield bundled(bundle, waiting)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import accumulate
+from functools import lru_cache, partial
+from itertools import accumulate, count
 
 import numpy as np
 from pyspark import TaskContext
@@ -32,11 +33,11 @@ HALF = 32
 #: Tokens of each side that are looked at together; more if they have no common end.
 WINDOW = 1 << 16
 #: Words that an aligner remembers at once.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 
 
 class Tokens:
-    """A vocabulary: ``encode`` gives the ids of a text, ``pieces[id]`` the bytes that a token stands for."""
+    """A vocabulary: ``encode`` gives the ids of a text (the second one's also those of a list of texts), ``pieces[id]`` the bytes that a token stands for."""
 
     def __init__(self, encode: Callable[[str], list[int]], pieces: list[bytes]) -> None:
         self.encode, self.pieces = encode, pieces
@@ -54,23 +55,16 @@ def vocabularies(folder: str) -> tuple[Tokens, Tokens]:
     plain = plain_encoder(folder)
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
     pieces = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("\u2581", " ").encode() for i in range(model.get_piece_size())]
-    return Tokens(lambda text: plain(" " + text), sorted(ranks, key=ranks.get)), Tokens(model.encode, pieces)
+    return Tokens(lambda text: plain(" " + text), sorted(ranks, key=ranks.get)), Tokens(partial(model.encode, num_threads=1), pieces)
 
 
-def common_ends(a: list[int], b: list[int], first: Tokens, second: Tokens) -> Iterator[tuple[list[int], list[int]]]:
-    """Where tokens of both sides end at one byte, as the numbers of tokens up to there on either side, in order.
-
-    Both lists must spell the same bytes. Long lists are handled window by window, so memory does not grow with the text."""
-    i = j = 0
-    width = WINDOW
-    while i < len(a):
-        ends = dict(zip(accumulate(map(first.sizes.__getitem__, a[i : i + width])), range(i + 1, len(a) + 1)))
-        others = dict(zip(accumulate(map(second.sizes.__getitem__, b[j : j + width])), range(j + 1, len(b) + 1)))
-        common = sorted(ends.keys() & others.keys())
-        width = WINDOW if common else 2 * width
-        if common:
-            yield list(map(ends.__getitem__, common)), list(map(others.__getitem__, common))
-            i, j = ends[common[-1]], others[common[-1]]
+def common_ends(a: list[int], b: list[int], first: Tokens, second: Tokens) -> tuple[list[int], list[int]]:
+    """Where tokens of both sides end at one byte, as the numbers of tokens up to there on either side, in order."""
+    sizes, others = first.sizes, second.sizes
+    ends = dict(zip(accumulate([sizes[x] for x in a]), count(1)))
+    other_ends = dict(zip(accumulate([others[y] for y in b]), count(1)))
+    common = sorted(ends.keys() & other_ends.keys())
+    return [ends[e] for e in common], [other_ends[e] for e in common]
 
 
 def links_of(a: list[int], b: list[int], first: Tokens, second: Tokens) -> list[int]:
@@ -93,8 +87,8 @@ def links_of(a: list[int], b: list[int], first: Tokens, second: Tokens) -> list[
             ahead -= second.sizes[b[m]]
 
 
-#: Tokens of the first side, the written form and the links of a stretch of text.
-Part = tuple[int, str, list[int]]
+#: Tokens of the first side, the written form and the packed links of a stretch of text.
+Part = tuple[int, str, bytes]
 
 
 class Aligner:
@@ -107,40 +101,56 @@ class Aligner:
         self.first, self.second, self.known = first, second, {}
         self.by_word = not any(b" " in piece.lstrip(b" ") for piece in second.pieces)
 
+    def part(self, a: list[int], b: list[int], ends: list[int], others: list[int]) -> Part:
+        """The groups that end at ``ends`` in ``a`` and at ``others`` in ``b``."""
+        written: list[str] = []
+        links: list[int] = []
+        i = j = 0
+        for k, m in zip(ends, others):
+            if k - i == m - j == 1:
+                x, y = a[i], b[j]
+                written.append(f"{x}|{y}")
+                links.append(x << HALF | y)
+            else:
+                x, y = a[i:k], b[j:m]
+                written.append(",".join(map(str, x)) + "|" + ",".join(map(str, y)))
+                links += links_of(x, y, self.first, self.second)
+            i, j = k, m
+        return i, ";".join(written), array("q", links).tobytes()
+
+    def spelt(self, text: str, b: list[int]) -> bool:
+        """Whether the tokens ``b`` spell ``text`` with a blank before it."""
+        pieces = self.second.pieces
+        return b"".join([pieces[x] for x in b]) == b" " + text.encode()
+
     def whole(self, text: str) -> Iterator[Part | None]:
-        """The parts of a text, window by window; null if the second vocabulary changes the text."""
+        """The parts of a text; null if the second vocabulary changes it. Long texts are cut window by window to bound memory."""
         b = self.second.encode(text)
-        if b"".join([self.second.pieces[x] for x in b]) != b" " + text.encode():
+        if not self.spelt(text, b):
             yield None
             return
-        a, i, j = self.first.encode(text), 0, 0
-        if len(a) == 1 or len(b) == 1:
-            yield len(a), ",".join(map(str, a)) + "|" + ",".join(map(str, b)), links_of(a, b, self.first, self.second)
-            return
-        for ends, others in common_ends(a, b, self.first, self.second):
-            written: list[str] = []
-            links: list[int] = []
-            start = i
-            for k, m in zip(ends, others):
-                if k - i == m - j == 1:
-                    x, y = a[i], b[j]
-                    written.append(f"{x}|{y}")
-                    links.append(x << HALF | y)
-                else:
-                    x, y = a[i:k], b[j:m]
-                    written.append(",".join(map(str, x)) + "|" + ",".join(map(str, y)))
-                    links += links_of(x, y, self.first, self.second)
-                i, j = k, m
-            yield i - start, ";".join(written), links
+        a, i, j, width = self.first.encode(text), 0, 0, WINDOW
+        while i < len(a):
+            x, y = a[i : i + width], b[j : j + width]
+            ends, others = common_ends(x, y, self.first, self.second)
+            width = WINDOW if ends else 2 * width
+            if ends:
+                yield self.part(x, y, ends, others)
+                i, j = i + ends[-1], j + others[-1]
 
     def words(self, words: list[str]) -> list[Part | None]:
         """One part for each word."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        for word in [w for w in set(words) if w not in self.known]:
-            parts = list(self.whole(word))
-            self.known[word] = None if None in parts else parts[0] if len(parts) == 1 else (sum(p[0] for p in parts), ";".join(p[1] for p in parts), [x for p in parts for x in p[2]])
-        return [self.known[word] for word in words]
+        known = self.known
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = list({w for w in words if w not in known})
+        for word, b in zip(new, self.second.encode(new)):
+            if self.spelt(word, b):
+                a = self.first.encode(word)
+                known[word] = self.part(a, b, *(([len(a)], [len(b)]) if len(a) == 1 or len(b) == 1 else common_ends(a, b, self.first, self.second)))
+            else:
+                known[word] = None
+        return [known[word] for word in words]
 
     def parts(self, text: str) -> Iterator[list[Part | None]]:
         if not self.by_word or text[-1].isspace() or WIDE_SPACE.search(" " + text):
@@ -165,7 +175,7 @@ class Aligner:
             written = ";".join([p[1] for p in parts])
             digest.update((";" * (n_groups > 0) + written).encode())
             n_a, n_groups = n_a + sum([p[0] for p in parts]), n_groups + written.count(";") + 1
-            links.append(np.array([x for p in parts for x in p[2]], np.int64))
+            links.append(np.frombuffer(b"".join([p[2] for p in parts]), np.int64))
         found = np.concatenate(links)
         # Inside a group every further token of either side adds one link.
         return n_a, len(found) + n_groups - n_a, n_groups, digest.hexdigest(), found

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 
 from quadrante.llm import alignment
-from quadrante.llm.alignment import Aligner, align_tokenizers, common_ends, vocabularies
+from quadrante.llm.alignment import Aligner, align_tokenizers, vocabularies
 from quadrante.llm.tokens import tokenizer_folder
 
 TEXTS = [(1, "The  quick brown fox's 12345 jumps"), (1, "The  quick brown fox's 12345 jumps"), (2, None), (3, ""), (None, "naïve café \n\t ﷽ 𐍈<|endoftext|></s>"), (4, " "), (5, " ﬁne"), (6, "abc" * 4000), (7, "don't stop,\nnow 12 "), (8, "don't stop,\nnow 12"), (9, "one \u2581 two"), (10, "one \u3000 two"), (11, "tab\tand é")]
@@ -52,16 +51,13 @@ def test_figures_are_those_of_brute_force(spark, table, monkeypatch, bundle):
     assert align_tokenizers(table((1, None), (2, "")))[0].where("n_links = 0 and groups_sha256 = ''").count() == 2
 
 
-def test_long_text_is_cut_at_the_same_bytes():
+def test_long_text_is_cut_into_the_same_groups(monkeypatch):
     first, second = vocabularies(tokenizer_folder())
     text = "some words, repeated; " * 60_000
-    a, b = first.encode(text), second.encode(text)
-    windows = list(common_ends(a, b, first, second))
-    assert len(windows) > 2
-    found = [x for w in windows for x in zip(*w, strict=True)]
-    ends = [dict(zip(accumulate(map(side.sizes.__getitem__, ids)), range(1, len(ids) + 1))) for side, ids in ((first, a), (second, b))]
-    assert found == [(ends[0][e], ends[1][e]) for e in sorted(ends[0].keys() & ends[1].keys())]
-    assert len(Aligner(first, second).align(text)[-1]) == len(a) + len(b) - len(found)
+    whole = Aligner(first, second).align(text)
+    monkeypatch.setattr(alignment, "WINDOW", 1000)
+    cut = Aligner(first, second).align(text)
+    assert cut[:4] == whole[:4] and (cut[4] == whole[4]).all() and len(cut[4]) == cut[0] + cut[1] - cut[2]
 
 
 def test_words_are_aligned_like_whole_texts():

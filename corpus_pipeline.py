@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrante.llm.common import free_name
 from quadrante.llm.decontamination import benchmark_hits
 from quadrante.llm.lines import drop_repeated_lines
 from quadrante.llm.packing import cut_documents, pack
@@ -28,10 +29,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier document holds."""
-    cleaned = drop_repeated_lines(docs)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    names = docs.columns
+    # Under other names, no column of the table can be taken for one of the operator's own.
+    numbered = docs.toDF(*[c if c in ("doc_id", "text") else f"column_{k}" for k, c in enumerate(names)])
+    cleaned = drop_repeated_lines(numbered).select(*numbered.columns).toDF(*names)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in names else cleaned
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +43,9 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark passage; rows that share an id, or have none, are judged one by one."""
-    row_key = F.concat_ws(":", F.col("doc_id"), F.hex(F.xxhash64("text")))
-    hits = benchmark_hits(docs.select(row_key.alias("row_key"), "text"), read_table(spark, sf_dir, "benchmark"), "row_key")
-    return docs.join(hits.where(F.size("items") > 0).select("row_key"), row_key == F.col("row_key"), "left_anti")
+    row_key, name = F.concat_ws(":", F.col("doc_id"), F.hex(F.xxhash64("text"))), free_name(docs, "row_key")
+    hits = benchmark_hits(docs.select(row_key.alias(name), "text"), read_table(spark, sf_dir, "benchmark"), name)
+    return docs.join(hits.where(F.size("items") > 0).select(name), row_key == F.col(name), "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

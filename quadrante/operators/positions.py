@@ -33,17 +33,28 @@ def with_positions(df: DataFrame, keys: list[str], order: str, bucket: Column) -
             .drop("_bucket", "_off", "_cnt"))
 
 
-def with_halo(df: DataFrame, keys: list[str], halo: int, block: int = 65536) -> DataFrame:
+def with_halo(df: DataFrame, keys: list[str], halo: int, block: int = 65536, ahead: int = 0) -> DataFrame:
     """Assign each positioned row to block ``(pos - 1) // block`` and copy the
-    last ``halo`` rows of each block into the next one with ``_halo`` true.
+    last ``halo`` rows of each block into the next one, and the first ``ahead`` rows into the one before, with ``_halo`` true.
     Windows over ``keys + ['_block']`` ordered by ``pos`` then see ``halo``
-    earlier rows for every original row."""
-    if halo >= block:
+    earlier and ``ahead`` later rows for every original row."""
+    if max(halo, ahead) >= block:
         raise ValueError("halo must be smaller than the block")
+    place = (F.col("pos") - 1) % block
     base = df.withColumn("_block", F.floor((F.col("pos") - 1) / block)).withColumn("_halo", F.lit(False))
-    tail = base.filter(((F.col("pos") - 1) % block) >= block - halo) \
-        .withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True))
-    return base.unionByName(tail)
+    tail = base.filter(place >= block - halo).withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True))
+    if not ahead:
+        return base.unionByName(tail)
+    head = base.filter((place < ahead) & (F.col("_block") > 0)).withColumn("_block", F.col("_block") - 1).withColumn("_halo", F.lit(True))
+    return base.unionByName(tail).unionByName(head)
+
+
+def row_leads(df: DataFrame, keys: list[str], value: str, steps: int, block: int = 65536) -> DataFrame:
+    """Add ``seguintes``: the value of the row and of the ``steps - 1`` rows after it, for rows that have that many."""
+    h = with_halo(df, keys, 0, block, ahead=steps - 1)
+    w = Window.partitionBy(*keys, "_block").orderBy("pos").rowsBetween(0, steps - 1)
+    h = h.withColumn("seguintes", F.collect_list(value).over(w))
+    return h.filter(~F.col("_halo") & (F.col("pos") + steps - 1 <= F.col("n"))).drop("_block", "_halo")
 
 
 def row_lags(df: DataFrame, keys: list[str], value: str, lags: list[int], block: int = 65536) -> DataFrame:

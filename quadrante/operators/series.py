@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quadrante.functions.numbers import safe_div
 from quadrante.functions.periods import label_of_index, quarter_index, quarter_of_label
+from quadrante.operators.regression import fit_equations, product_sums, roll_forward
 from quadrante.operators.summaries import SEGMENT, exact_sum
 
 SERIES_MEASURES = ["receita", "despesa", "benefm"]
@@ -183,6 +184,56 @@ def naive_forecast(long: DataFrame, keys: list[str]) -> DataFrame:
     return ins.unionByName(nxt)
 
 
+def replace_with_neighbours(series: DataFrame, keys: list[str], measure: str, trimestre: str) -> DataFrame:
+    """``series`` with the measure's value in one quarter replaced by the mean of the quarters before and after it.
+
+    Without both neighbours the value stays."""
+    w = Window.partitionBy(*keys).orderBy("t")
+    beside = (F.lag("t").over(w) == F.col("t") - 1) & (F.lead("t").over(w) == F.col("t") + 1)
+    mean = (F.lag(measure).over(w) + F.lead(measure).over(w)) / 2
+    return series.withColumn(measure, F.when((F.col("trimestre") == trimestre) & beside, F.coalesce(mean, measure)).otherwise(F.col(measure)))
+
+
+def differenced_equations(series: DataFrame, keys: list[str], measures: list[str], orders: tuple[int, ...] = (1, 2), lags: int = 2) -> DataFrame:
+    """One row per series and order of differencing: the equations of a vector autoregression on the differences.
+
+    ``recent`` holds the last ``lags`` rows of differences, newest first, ``ends`` for each measure its last level and lower differences, and
+    ``last`` the last quarter. Series with a null measure or a gap are left out; ``equations`` is null where they are not unique."""
+    w = Window.partitionBy(*keys).orderBy("t")
+    whole = Window.partitionBy(*keys)
+    gap = (F.max("t").over(whole) - F.min("t").over(whole) + 1 != F.count(F.lit(1)).over(whole))
+    broken = F.bool_or(F.greatest(*[F.col(m).isNull() for m in measures])).over(whole) | gap
+    x = series.select(*keys, "t", "trimestre", *[F.col(m).cast("double").alias(f"{m}_0") for m in measures], broken.alias("broken")).where("not broken")
+    for k in range(1, max(orders) + 1):
+        x = x.withColumns({f"{m}_{k}": F.col(f"{m}_{k - 1}") - F.lag(f"{m}_{k - 1}").over(w) for m in measures})
+    row = F.explode(F.array(*[F.struct(
+        F.lit(k).alias("ordem"), F.array(*[F.col(f"{m}_{k}") for m in measures]).alias("now"),
+        F.array(*[F.array(*[F.col(f"{m}_{j}") for j in range(k)]) for m in measures]).alias("ends")) for k in orders])).alias("row")
+    x = x.select(*keys, "t", "trimestre", row).select(*keys, "t", "trimestre", "row.*").where(~F.exists("now", lambda v: v.isNull()))
+    by_order = Window.partitionBy(*keys, "ordem").orderBy("t")
+    before = F.flatten(F.array(*[F.lag("now", j).over(by_order) for j in range(1, lags + 1)]))
+    x = x.withColumns({"before": before, "recent": F.flatten(F.array(*[F.lag("now", j).over(by_order) if j else F.col("now") for j in range(lags)]))})
+    n_in, n_out = lags * len(measures), len(measures)
+    sums = product_sums([F.get("before", F.lit(i)) for i in range(n_in)], [F.get("now", F.lit(i)) for i in range(n_out)])
+    fitted = x.where("before is not null").groupBy(*keys, "ordem").agg(sums.alias("sums"), *[F.max_by(c, "t").alias(c) for c in ("recent", "ends")], F.max("trimestre").alias("last"))
+    return fit_equations(fitted, n_in, n_out)
+
+
+def forecast_levels(fitted: DataFrame, keys: list[str], measures: list[str], steps: int = 12) -> DataFrame:
+    """Levels forecast from :func:`differenced_equations`: ``keys, ordem, medida, trimestre, previsao``.
+
+    Forecast differences are summed as often as they were taken, each time from the last observed value."""
+    found = fitted.where("equations is not null").withColumn("found", roll_forward(F.col("equations"), F.col("recent"), steps))
+    long = found.select(*keys, "ordem", "last", "ends", F.posexplode("found").alias("h", "values"))
+    long = long.select(*keys, "ordem", "last", "h", "ends", F.posexplode("values").alias("m", "d"))
+    so_far = Window.partitionBy(*keys, "ordem", "m").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.get("ends", F.col("m"))
+    once = long.withColumn("d", F.when(F.col("ordem") == 2, F.get(end, F.lit(1)) + F.sum("d").over(so_far)).otherwise(F.col("d")))
+    level = F.get(end, F.lit(0)) + F.sum("d").over(so_far)
+    return once.select(*keys, "ordem", F.element_at(F.array(*map(F.lit, measures)), F.col("m") + 1).alias("medida"),
+                       label_of_index(quarter_index("last") + F.col("h") + 1).alias("trimestre"), level.alias("previsao"))
+
+
 def forecast_metrics(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """SSE, MSE, RMSE, MAE, MAPE (fraction, zero actuals skipped and counted),
     R^2 and sMAPE per series over non-null pairs."""

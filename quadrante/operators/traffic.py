@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrante.operators.positions import row_history, row_lags, with_halo, with_positions
+from quadrante.operators.positions import row_history, row_lags, row_leads, with_halo, with_positions
+from quadrante.operators.regression import apply_equation, fit_equations, roll_forward
 
 KEYS = ["station_id"]
 
@@ -37,18 +38,76 @@ def positioned(clean: DataFrame) -> DataFrame:
                           F.to_date("date_time"))
 
 
-def supervised_frame(clean: DataFrame, n_in: int = 3) -> DataFrame:
-    """Rows of the n_in previous values (by row) and the current value."""
-    p = row_lags(positioned(clean), KEYS, "traffic_volume", list(range(1, n_in + 1)))
+def supervised_frame(clean: DataFrame, n_in: int = 3, n_out: int = 1) -> DataFrame:
+    """Rows of the n_in previous values (by row) and the current value ``y``. With ``n_out`` of 2 or more, ``y_2`` and on are the values
+    after it, and rows without all of them drop out."""
+    p = positioned(clean)
+    later = [F.get("seguintes", F.lit(k)).alias(f"y_{k + 1}") for k in range(1, n_out)]
+    if later:
+        p = row_leads(p, KEYS, "traffic_volume", n_out)
+    p = row_lags(p, KEYS, "traffic_volume", list(range(1, n_in + 1)))
     p = p.filter(F.col("pos") > n_in)
     return p.select("station_id", "date_time", *[F.col(f"lag_{k}") for k in range(n_in, 0, -1)],
-                    F.col("traffic_volume").alias("y"))
+                    F.col("traffic_volume").alias("y"), *later)
 
 
-def sequence_windows(clean: DataFrame, window: int = 48) -> DataFrame:
-    """Every target row with the ``window`` previous values as history."""
-    p = row_history(positioned(clean), KEYS, "traffic_volume", window)
-    return p.select("station_id", "date_time", "historia", F.col("traffic_volume").alias("alvo"))
+def sequence_windows(clean: DataFrame, window: int = 48, steps: int = 1) -> DataFrame:
+    """Every target row with the ``window`` previous values as history. With ``steps`` of 2 or more the target is an array: the row's value and
+    those after it."""
+    p = positioned(clean)
+    if steps > 1:
+        p = row_leads(p, KEYS, "traffic_volume", steps)
+    p = row_history(p, KEYS, "traffic_volume", window)
+    return p.select("station_id", "date_time", "historia", F.col("seguintes" if steps > 1 else "traffic_volume").alias("alvo"))
+
+
+def window_forecast(clean: DataFrame, window: int = 48, steps: int = 10, block: int = 65536) -> DataFrame:
+    """Each station's last ``steps`` rows forecast from the ``window`` values before them, in two ways.
+
+    ``direto`` has an equation for each step; ``recursivo`` applies the first one again and again, its forecasts entering the
+    window. Equations are fitted on all windows whose target is not held out. Their sums of products are taken per block of positions and then
+    added up, so a long series is shared by many tasks. Stations with too few rows are left out; where an
+    equation is not unique, forecasts and error are null."""
+    p = positioned(clean).filter(F.col("n") >= window + steps)
+    early = p.filter(F.col("pos") <= F.col("n") - steps)
+    upper = np.triu_indices(window + 2)
+
+    def products(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("pos")
+        values, own = rows["traffic_volume"].to_numpy(float), ~rows["_halo"].to_numpy(bool)
+        out = []
+        if len(values) > window:
+            # Row i: the window that ends at value i + window - 1, newest first.
+            windows = np.lib.stride_tricks.sliding_window_view(values, window)[:, ::-1]
+            for h in range(1, steps + 1):
+                # A window belongs to the block of its last value.
+                rows_h = np.flatnonzero(own[window - 1 : len(values) - h])
+                if len(rows_h):
+                    x = np.column_stack([np.ones(len(rows_h)), windows[rows_h], values[rows_h + window - 1 + h]])
+                    out.append((rows["station_id"].iloc[0], h, (x.T @ x)[upper]))
+        return pd.DataFrame(out, columns=["station_id", "passo", "products"])
+
+    blocks = with_halo(early.select("station_id", "pos", "n", "traffic_volume"), KEYS, window - 1, block, ahead=steps)
+    parts = blocks.groupBy("station_id", "_block").applyInPandas(products, "station_id long, passo int, products array<double>")
+    places = parts.select("station_id", "passo", F.posexplode("products").alias("place", "product")).groupBy("station_id", "passo", "place").agg(F.sum("product").alias("product"))
+    sums = places.groupBy("station_id", "passo").agg(F.sort_array(F.collect_list(F.struct("place", "product")))["product"].alias("sums"))
+    equations = fit_equations(sums, window, 1).select("station_id", "passo", F.get("equations", F.lit(0)).alias("equation"))
+    equations = equations.groupBy("station_id").agg(F.map_from_entries(F.collect_list(F.struct("passo", "equation"))).alias("equations"))
+
+    last = early.filter(F.col("pos") > F.col("n") - steps - window).groupBy("station_id").agg(
+        F.reverse(F.sort_array(F.collect_list(F.struct("pos", F.col("traffic_volume").cast("double").alias("v")))))["v"].alias("recent"))
+    first = F.element_at("equations", F.lit(1))
+    rolled = F.when(first.isNotNull(), roll_forward(F.array(first), F.col("recent"), steps))
+    ready = last.join(equations, "station_id", "left").withColumn("rolled", rolled)
+    held = p.filter(F.col("pos") > F.col("n") - steps).select(
+        "station_id", "date_time", F.col("traffic_volume").alias("real"), (F.col("pos") - F.col("n") + steps).cast("int").alias("passo"))
+    both = held.join(ready, "station_id").withColumn("metodo", F.explode(F.array(F.lit("direto"), F.lit("recursivo"))))
+    direct = apply_equation(F.element_at("equations", F.col("passo")), F.col("recent"))
+    guess = F.when(F.col("metodo") == "direto", direct).otherwise(F.get(F.get("rolled", F.col("passo") - 1), F.lit(0)))
+    found = both.select("station_id", "metodo", "passo", "date_time", "real", guess.alias("previsto"))
+    of_method = Window.partitionBy("station_id", "metodo")
+    error = F.sqrt(F.avg((F.col("real") - F.col("previsto")) ** 2).over(of_method))
+    return found.withColumn("rmse", F.when(F.count("previsto").over(of_method) == steps, error))
 
 
 def autocorrelation(clean: DataFrame, max_lag: int = 20) -> DataFrame:
@@ -175,7 +234,8 @@ def busy_hour_counts(clean: DataFrame, busy: int = 4000) -> DataFrame:
         .agg(F.count_if(F.col("traffic_volume") >= busy).alias("n_horas"))
     before = days.select("station_id", F.date_add("dia", 1).alias("dia"), F.col("n_horas").alias("n_anterior"))
     pairs = days.join(before, ["station_id", "dia"], "left")
-    both = pairs.filter("n_anterior IS NOT NULL").groupBy("station_id").agg(
-        F.when((F.min("n_horas") < F.max("n_horas")) & (F.min("n_anterior") < F.max("n_anterior")),
-               F.corr("n_horas", "n_anterior")).alias("r"))
+    # Built from its parts: the aggregate of the correlation itself divides by zero where a side is constant.
+    parts = pairs.filter("n_anterior IS NOT NULL").groupBy("station_id").agg(
+        F.covar_samp("n_horas", "n_anterior").alias("_c"), F.stddev_samp("n_horas").alias("_sx"), F.stddev_samp("n_anterior").alias("_sy"))
+    both = parts.select("station_id", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_c") / (F.col("_sx") * F.col("_sy"))).alias("r"))
     return pairs.join(both, "station_id", "left").select("station_id", "dia", "n_horas", "n_anterior", "r")

@@ -21,7 +21,7 @@ from quadrante.operators import var as V
 from quadrante.operators.summaries import SEGMENT
 from quadrante.plans import segments as SQ
 from quadrante.plans.sqlcompose import compose
-from quadrante.session import materialize
+from quadrante.session import materialize, new_folder, written
 from quadrante.sources.tables import read_table
 
 MEASURE_KEYS = SEGMENT + ["medida"]
@@ -91,6 +91,23 @@ def var_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return V.var_forecast(segment_quarterly_series(spark, folder), SEGMENT, SE.SERIES_MEASURES, p=2, horizon=12)
 
 
+def differenced_var_forecast(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Levels of 12 quarters from vector autoregressions on first and second differences.
+
+    The expense of 2018Q4, a one-off spike, is first replaced by the mean of its neighbours. The coefficients are written to
+    ``out``/coefficients, or to a folder of the run's own: one row per segment, order, equation and term."""
+    series = segment_quarterly_series(spark, folder)
+    full = series.join(series.groupBy(*SEGMENT).count().where("count = 16").drop("count"), SEGMENT, "left_semi")
+    smooth = SE.replace_with_neighbours(full, SEGMENT, "despesa", "2018Q4")
+    fitted = materialize(SE.differenced_equations(smooth, SEGMENT, SE.SERIES_MEASURES))
+    terms = ["constante", *[f"{m}_{k}" for k in (1, 2) for m in SE.SERIES_MEASURES]]
+    name = lambda names, place: F.element_at(F.array(*map(F.lit, names)), F.col(place) + 1)
+    table = fitted.select(*SEGMENT, "ordem", F.posexplode("equations").alias("m", "equation")).select(*SEGMENT, "ordem", "m", F.posexplode("equation").alias("k", "coeficiente"))
+    written(table.select(*SEGMENT, "ordem", name(SE.SERIES_MEASURES, "m").alias("equacao"), name(terms, "k").alias("termo"), "coeficiente"),
+            f"{out or new_folder(spark, 'differenced-var')}/coefficients")
+    return SE.forecast_levels(fitted, SEGMENT, SE.SERIES_MEASURES)
+
+
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """Actual quarters and VAR forecasts side by side with ticket and loss ratio."""
     actual = segment_quarterly_series(spark, folder).select(

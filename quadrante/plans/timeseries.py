@@ -35,6 +35,11 @@ def busy_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
     return TR.busy_hour_counts(_traffic(spark, folder))
 
 
+def traffic_window_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Last ten hourly counts of each station from the 48 before them, fed back or predicted directly."""
+    return TR.window_forecast(_traffic(spark, folder), window=48, steps=10)
+
+
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     return TR.autocorrelation(_traffic(spark, folder), max_lag=20)
 
@@ -64,6 +69,14 @@ def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
     return ST.expanding_folds(_totals(spark, folder), n_splits=5)
 
 
+def store_fold_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.fold_errors(_totals(spark, folder), n_splits=5, lags=5)
+
+
+def store_series_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.series_matrix(read_table(spark, folder, "store_weekly_sales", ["store", "week_date", "weekly_sales", "is_holiday"]))
+
+
 def ses_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return ST.ses_forecast(_totals(spark, folder), alpha=0.5, horizon=12)
 
@@ -180,3 +193,11 @@ SELECT *, CASE WHEN count(n_anterior) OVER s > 1
     AND min(n_anterior) OVER s < max(n_anterior) OVER s THEN corr(n_horas, n_anterior) OVER s END AS r
 FROM pairs WINDOW s AS (PARTITION BY station_id)
 """
+
+STORE_SERIES_MATRIX_SQL = """
+WITH v AS (SELECT week_date, store, avg(weekly_sales) AS v FROM store_weekly_sales GROUP BY ALL),
+s AS (SELECT DISTINCT store FROM store_weekly_sales),
+d AS (SELECT week_date, bool_or(is_holiday) AS feriado FROM store_weekly_sales GROUP BY ALL)
+SELECT week_date, list(s.store ORDER BY s.store) AS lojas, list(v.v ORDER BY s.store) AS vendas, any_value(feriado) AS feriado
+FROM d CROSS JOIN s LEFT JOIN v USING (week_date, store) GROUP BY week_date
+"""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+from uuid import uuid4
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,3 +31,19 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path of its own for one run's tables, in the shared folder that the cluster names.
+
+    A session on one machine may do without that folder; elsewhere the machines would not see each other's files."""
+    shared = checkpoint_dir(spark)
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    return os.path.join(shared or tempfile.mkdtemp(), f"{name}-{uuid4().hex}")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet, replacing what a former run left there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

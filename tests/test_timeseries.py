@@ -21,6 +21,7 @@ CASES = [
     ("autocorrelation", Q.autocorrelation, Q.AUTOCORRELATION_SQL),
     ("store_week_totals", Q.store_week_totals, Q.STORE_WEEK_TOTALS_SQL),
     ("rolling_trend", Q.rolling_trend, Q.ROLLING_TREND_SQL),
+    ("store_series_matrix", Q.store_series_matrix, Q.STORE_SERIES_MATRIX_SQL),
     ("expanding_folds", Q.expanding_folds, Q.EXPANDING_FOLDS_SQL),
 ]
 
@@ -189,3 +190,75 @@ def test_histograms_match_numpy_and_keep_every_value(spark):
         assert list(np.histogram(v, bins=[*g.lo, g.hi.iloc[-1]])[0]) == list(g.n)
     assert got[(got.store == 2) & (got.forma == "original")][["lo", "hi", "n"]].values.tolist() == [[3.5, 4.5, 7]]
     assert len(got[(got.store == 4) & (got.forma == "original")]) == 4
+
+
+def _traffic_frame(spark, series: dict[int, list[float]]):
+    """Clean counts made up for the test, one row per hour."""
+    parts = [pd.DataFrame({"station_id": s, "date_time": pd.date_range("2017-01-01", periods=len(y), freq="h"), "traffic_volume": np.round(y).astype(int)}) for s, y in series.items()]
+    return spark.createDataFrame(pd.concat(parts)).withColumn("date_time", F.col("date_time").cast("timestamp_ntz"))
+
+
+def test_busy_hours_of_a_constant_station_have_no_correlation(spark):
+    rng = np.random.default_rng(2)
+    got = TR.busy_hour_counts(_traffic_frame(spark, {1: [10.0] * 72, 2: list(rng.integers(3000, 5000, 240))})).toPandas()
+    assert got[got.station_id == 1].r.isna().all() and (got[got.station_id == 1].n_horas == 0).all()
+    days = got[got.station_id == 2].sort_values("dia").n_horas.to_numpy(float)
+    assert np.allclose(got[got.station_id == 2].r.astype(float), np.corrcoef(days[1:], days[:-1])[0, 1])
+
+
+def test_window_forecasts_match_refits_across_blocks(spark):
+    rng = np.random.default_rng(4)
+    y = np.round(1000 + 100 * np.sin(np.arange(90) / 3) + rng.normal(scale=30, size=90))
+    clean = _traffic_frame(spark, {1: list(y), 2: [5.0] * 40, 3: list(y[:9])})
+    got = TR.window_forecast(clean, window=6, steps=4, block=16).toPandas()
+    assert set(got.station_id) == {1, 2} and got[got.station_id == 2][["previsto", "rmse"]].isna().all().all()
+    known, recent = y[:-4], y[-5:-11:-1]
+
+    def equation(h):
+        ends = range(5, len(known) - h)
+        x = np.array([[1.0, *known[e - 5 : e + 1][::-1]] for e in ends])
+        return np.linalg.lstsq(x, np.array([known[e + h] for e in ends]), rcond=None)[0]
+
+    direct = [np.concatenate([[1.0], recent]) @ equation(h) for h in range(1, 5)]
+    state, rolled = list(recent), []
+    for _ in range(4):
+        rolled.append(np.array([1.0, *state]) @ equation(1))
+        state = [rolled[-1], *state[:-1]]
+    for method, expected in (("direto", direct), ("recursivo", rolled)):
+        mine = got[(got.station_id == 1) & (got.metodo == method)].sort_values("passo")
+        assert np.allclose(mine.previsto.astype(float), expected, rtol=1e-6) and list(mine.real) == list(y[-4:])
+        assert np.allclose(mine.rmse.astype(float), np.sqrt(np.mean((y[-4:] - expected) ** 2)))
+
+
+def test_several_steps_ahead_match_a_plain_window(spark):
+    from quadrante.operators.positions import row_leads, with_positions
+    df = spark.createDataFrame([(1, i, i * i) for i in range(1, 41)], "k int, t int, v int")
+    got = row_leads(with_positions(df, ["k"], "t", F.floor(F.col("t") / 5)), ["k"], "v", 3, block=4)
+    assert {r["t"]: r["seguintes"] for r in got.collect()} == {i: [i * i, (i + 1) ** 2, (i + 2) ** 2] for i in range(1, 39)}
+    clean = _traffic_frame(spark, {1: list(range(10))})
+    assert [tuple(r)[2:] for r in TR.supervised_frame(clean, 2, 3).orderBy("date_time").collect()] == [(i - 2, i - 1, i, i + 1, i + 2) for i in range(2, 8)]
+    assert [(r["historia"], r["alvo"]) for r in TR.sequence_windows(clean, 2, 2).orderBy("date_time").collect()] == [([i - 2, i - 1], [i, i + 1]) for i in range(2, 9)]
+
+
+def test_fold_errors_match_refits_fold_by_fold(spark):
+    rng = np.random.default_rng(6)
+    series = {1: list(100 + np.cumsum(rng.normal(size=47))), 2: [7.0] * 40, 3: [1.0, 2.0, 4.0], 4: list(rng.normal(50, 5, 20))}
+    got = ST.fold_errors(_totals_frame(spark, series)).toPandas().set_index(["store", "modelo"])
+    assert len(got) == 8 and got.loc[(3, "ingenuo")].n_folds == 0 and got.loc[(2, "regressao")].n_folds == 0
+    for store in (1, 4):
+        y = np.array(series[store])
+        n, b = len(y), len(y) // 6
+        errors = {"ingenuo": [], "regressao": []}
+        for k in range(1, 6):
+            start, end = n - (6 - k) * b, n - (5 - k) * b
+            test = np.arange(start, end)
+            errors["ingenuo"].append((y[test] - y[test - 1], y[test]))
+            x = np.array([[1.0, *y[i - 5 : i][::-1]] for i in range(5, n)])
+            if start - 5 > 5:
+                coef = np.linalg.lstsq(x[: start - 5], y[5:start], rcond=None)[0]
+                errors["regressao"].append((y[test] - x[test - 5] @ coef, y[test]))
+        for model, found in errors.items():
+            row = got.loc[(store, model)]
+            assert row.n_folds == len(found)
+            assert row.rmse_medio == pytest.approx(np.mean([np.sqrt(np.mean(e**2)) for e, _ in found]), rel=1e-5)
+            assert row.mape_medio == pytest.approx(np.mean([np.mean(np.abs(e / v)) for e, v in found]), rel=1e-5)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrante.operators import comparison as CP
 from quadrante.operators import diagnostics as DG
 from quadrante.operators import kernels as KR
 from quadrante.operators import learners as LR
@@ -421,6 +422,11 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return LR.ensemble_forecast(series, _future(spark, folder, series), "boosted", SE.SERIES_MEASURES)
 
 
+def segment_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every forecast family scored on the last two quarters of each segment, and the one to use."""
+    return CP.holdout_accuracy(segment_quarterly_series(spark, folder))
+
+
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of all measures step by step, showing the lagged difference and second
     difference fed back at each quarter."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,3 +49,10 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet, replacing what a former run left there, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def in_parallel(spark: SparkSession, jobs: list[Callable[[], object]], at_once: int = 4) -> list:
+    """Results of independent ``jobs`` in their order; Spark runs the stages of up to ``at_once`` of them side by side."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda job: job(), [inherit(job) for job in jobs]))

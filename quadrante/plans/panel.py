@@ -18,7 +18,6 @@ from quadrante.operators import registry as R
 from quadrante.operators import summaries as S
 from quadrante.plans.sqlcompose import compose
 from quadrante.session import materialize
-from quadrante.sources.locale_csv import format_locale_lines
 from quadrante.sources.tables import read_table
 
 
@@ -59,10 +58,13 @@ def operator_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The panel, computed once and reused by every later step of a job."""
-    return materialize(P.assemble_panel(quarterly_ledger_measures(spark, folder),
-                                        quarter_end_members(spark, folder),
-                                        operator_profile(spark, folder)))
+    """The panel as a plan: a report's own filters and columns reach its scans."""
+    return P.assemble_panel(quarterly_ledger_measures(spark, folder), quarter_end_members(spark, folder), operator_profile(spark, folder))
+
+
+def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel, computed once, for jobs that read it more than once."""
+    return materialize(build_panel(spark, folder))
 
 
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,12 +91,6 @@ def annual_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     return S.annual_statement_totals(read_table(spark, folder, "annual_statements"))
 
 
-def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The panel as semicolon text lines, with the year each line's folder takes."""
-    panel = build_panel(spark, folder)
-    return format_locale_lines(panel.select(*P.PANEL_COLUMNS), keep=["ano"])
-
-
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Faulty lines of the ledger, member and registry feeds by kind of fault."""
     return FD.feed_quality_report(*[read_table(spark, folder, t) for t in ("ledger_balances", "member_counts", "operator_registry")])

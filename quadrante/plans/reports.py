@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrante.functions.stats import percentile_sql
 from quadrante.operators import reports as RE
+from quadrante.operators.members import quarter_end_members
 from quadrante.plans import panel as PQ
 from quadrante.plans import segments as SQ
 from quadrante.plans.sqlcompose import compose
+from quadrante.session import materialize
 
 
 def top_entities_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +30,7 @@ def ranked_entity_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _unit_cost_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return RE.unit_cost_rows(PQ.build_panel(spark, folder))
+    return materialize(RE.unit_cost_rows(PQ.build_panel(spark, folder)))
 
 
 def unit_cost_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +49,18 @@ def sector_cost_change(spark: SparkSession, folder: str) -> DataFrame:
     return RE.sector_cost_change(PQ.quarterly_ledger_measures(spark, folder), PQ.member_ingest(spark, folder), PQ.operator_profile(spark, folder))
 
 
+def _continuity_flags(spark: SparkSession, folder: str, panel: DataFrame) -> DataFrame:
+    monthly = materialize(PQ.member_ingest(spark, folder))
+    return RE.continuity_flags(panel, monthly, quarter_end_members(monthly))
+
+
 def continuity_flags(spark: SparkSession, folder: str) -> DataFrame:
-    monthly = PQ.member_ingest(spark, folder)
-    from quadrante.operators.members import quarter_end_members
-    return RE.continuity_flags(PQ.build_panel(spark, folder), monthly, quarter_end_members(monthly))
+    return _continuity_flags(spark, folder, PQ.build_panel(spark, folder))
 
 
 def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
-    return RE.coverage_report(PQ.build_panel(spark, folder), continuity_flags(spark, folder))
+    panel = PQ.stored_panel(spark, folder)
+    return RE.coverage_report(panel, _continuity_flags(spark, folder, panel))
 
 
 def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:

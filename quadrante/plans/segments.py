@@ -53,12 +53,12 @@ def smooth_quarter_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_all_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return RP.repaired_panel(PQ.build_panel(spark, folder), repair_settings(spark, folder))
+    return RP.repaired_panel(PQ.stored_panel(spark, folder), repair_settings(spark, folder))
 
 
 def repaired_panel_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Annual totals before and after repair; logs how many entity-years changed theirs."""
-    panel, settings = PQ.build_panel(spark, folder), repair_settings(spark, folder)
+    panel, settings = PQ.stored_panel(spark, folder), repair_settings(spark, folder)
     audit = materialize(RP.audit_repair(RP.segment_panel(panel, settings), RP.repair_all_segments(panel, settings)))
     logging.getLogger(__name__).info("entity-years whose total changed: %d", audit.filter("NOT total_mantido").count())
     return audit

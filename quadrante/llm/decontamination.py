@@ -55,7 +55,7 @@ def prefix_index(items: list[tuple[str, str]], frequency: dict[bytes, int], wind
     holders: dict[tuple[bytes, ...], set[str]] = {}
     for item, text in items:
         for found in windows_of(words_of(text), window):
-            holders.setdefault(found, set()).add(item)
+            holders.setdefault(found, set()).update([] if item is None else [item])
     index: dict[bytes, list[tuple[int, list[bytes], list[str]]]] = {}
     for found, held in holders.items():
         rarest = min(found, key=lambda w: (frequency.get(w, 0), w))
@@ -98,13 +98,13 @@ def benchmark_hits(
 
     ``starts`` and ``ends`` are the word positions of every benchmark window in the text, ``items`` the ids (as text)
     whose windows occur. Items with fewer than ``window`` words count as one window. Null and empty texts have no words
-    and hold nothing; items with a null id are left out. Repeated rows are handled one by one."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("passage")).where("item is not null and passage is not null")
+    and hold nothing. Items with a null id add their spans but are not listed in ``items``; repeated items count once. Repeated rows are handled one by one."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("passage")).where("passage is not null").distinct()
     size = items.agg(F.sum(F.length("passage"))).first()[0] or 0
     blocks = 1 + size // block_chars
-    of_block = F.pmod(F.xxhash64("item", "passage"), F.lit(blocks))
+    of_block = F.pmod(F.xxhash64("passage", "item"), F.lit(blocks))
     found = [scan_block(docs, doc_id, text, [tuple(r) for r in items.where(of_block == k).collect()], window) for k in range(blocks)]
-    result, others = found[0], [f.where(F.size("items") > 0) for f in found[1:]]
+    result, others = found[0], [f.where(F.size("starts") > 0) for f in found[1:]]
     if others:
         more = reduce(DataFrame.union, others).groupBy(F.col("doc").alias("more_doc"), F.col("digest").alias("more_digest")).agg(*[F.flatten(F.collect_list(c)).alias(f"more_{c}") for c in ("starts", "ends", "items")])
         result = result.join(more, F.col("doc").eqNullSafe(F.col("more_doc")) & (F.col("digest") == F.col("more_digest")), "left").withColumns(
@@ -123,5 +123,5 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     hits = benchmark_hits(docs, read_table(spark, folder, "benchmark"))
     return hits.select(
         "doc_id", "n_words", words_hit().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("items") > 0).alias("contaminated"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("starts") > 0).alias("contaminated"),
     )

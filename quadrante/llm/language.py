@@ -13,15 +13,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrante.llm.common import bounded_sample, crc_bucket, map_texts
+from quadrante.llm.common import crc_bucket, map_texts
 from quadrante.sources.tables import read_table
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNDETERMINED = "und"
 SLOTS = 1 << 20
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-#: Labelled rows that the filters are learned from, at most.
-TRAINING_ROWS = 50_000
+#: Labelled rows of each language that the filters are learned from, at most. Languages with fewer keep them all.
+TRAINING_ROWS = 15_000
+#: Characters looked at together; the numbers made from them take many times their room.
+SLICE = 1 << 20
 #: A trigram belongs to a language if this share of its documents holds it; so a language has at most its trigrams per document / share.
 COMMON_SHARE = 0.02
 
@@ -33,6 +35,11 @@ def trigrams(text: str) -> np.ndarray:
     return points[:-2] | points[1:-1] << np.uint64(21) | points[2:] << np.uint64(42)
 
 
+def slices(text: str) -> list[str]:
+    """``text`` in parts of SLICE characters."""
+    return [text[k : k + SLICE] for k in range(0, len(text), SLICE)]
+
+
 def slots_of(grams: np.ndarray) -> np.ndarray:
     """The three slots of each trigram, shape (3, n)."""
     with np.errstate(over="ignore"):
@@ -63,13 +70,15 @@ class LanguageFilters:
         """Language and score; the score is the winner's part of the corrected hits of all languages."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        slots = slots_of(trigrams(text))
-        hits = np.zeros(len(self.languages))
-        for w, part in enumerate(self.table):
-            held = part[slots[0]] & part[slots[1]] & part[slots[2]]
-            for k in range(64 * w, min(64 * w + 64, len(hits))):
-                hits[k] = np.count_nonzero(held & np.uint64(1 << k % 64))
-        hits = np.maximum(hits - chance * slots.shape[1], 0) / (1 - chance)
+        hits, n = np.zeros(len(self.languages)), 0
+        for part_of_text in slices(text):
+            slots = slots_of(trigrams(part_of_text))
+            n += slots.shape[1]
+            for w, part in enumerate(self.table):
+                held = part[slots[0]] & part[slots[1]] & part[slots[2]]
+                for k in range(64 * w, min(64 * w + 64, len(hits))):
+                    hits[k] += np.count_nonzero(held & np.uint64(1 << k % 64))
+        hits = np.maximum(hits - chance * n, 0) / (1 - chance)
         best = int(hits.argmax())
         return self.languages[best], float(hits[best] / hits.sum()) if hits.any() else 0.0
 
@@ -83,7 +92,7 @@ def learn_filters(labelled: DataFrame, text: str = "text", language: str = "lang
         for texts, languages in batches:
             for t, of in zip(texts, languages, strict=True):
                 if t and of is not None:
-                    seen.setdefault(of, []).append(np.unique(trigrams(t)))
+                    seen.setdefault(of, []).append(np.unique(np.concatenate([np.unique(trigrams(part)) for part in slices(t)])))
                     total[of] = total.get(of, 0) + 1
             for of, parts in seen.items():
                 if sum(map(len, parts)) > 1_000_000:
@@ -120,9 +129,19 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, doc_id: str =
     return map_texts(docs, predict, types, doc_id, text).withColumnRenamed("doc", doc_id)
 
 
+def sample_by_language(labelled: DataFrame, language: str = "lang", key: str = "doc_id", rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``rows`` rows of each language, or all if it has fewer, picked by a hash of ``key``: the same rows on every run."""
+    counts = {r[language]: r["count"] for r in labelled.groupBy(language).count().collect()}
+    large = {name: int(1_000_000 * rows / n) for name, n in counts.items() if n > rows}
+    if not large:
+        return labelled
+    share = F.try_element_at(F.create_map(*[F.lit(x) for pair in large.items() for x in pair]), F.col(language))
+    return labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.coalesce(share, F.lit(1_000_000)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of the documents is held out from learning."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
     held_out = crc_bucket("doc_id", 4) == 2
-    filters = learn_filters(bounded_sample(docs.where(~held_out & F.col("lang").isNotNull()), "doc_id", TRAINING_ROWS))
+    filters = learn_filters(sample_by_language(docs.where(~held_out & F.col("lang").isNotNull())))
     return identify_languages(docs, filters).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrante.session import materialize
@@ -39,11 +39,11 @@ RULES = (
     Rule("issued", r"(?:gh[opsru]_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
-FINDINGS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+MATCHES = "array<struct<rank:int,kind:string,gap:int,length:int,kept:boolean>>"
 
 
-def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of one rule in code points: what lies between matches and the matches themselves add up to positions."""
+def rule_matches(text: Column, rule: Rule, rank: int) -> Column:
+    """The matches of one rule in order: code points since the match before, and in the match and its value."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(
@@ -51,16 +51,8 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         F.transform(matches, F.char_length).alias("length"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.value_group)), F.char_length).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FINDINGS).alias("found"))
-
-    def step(so_far: Column, part: Column) -> Column:
-        begin = so_far["at"] + part["gap"]
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), (begin + part["length"]).alias("end"))
-        found = F.when(part["value"] >= rule.shortest, F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"])
-        return F.struct((begin + part["length"]).alias("at"), found.alias("found"))
-
-    spans = F.aggregate(parts, start, step)["found"]
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(FINDINGS))
+    found = F.transform(parts, lambda p: F.struct(F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), p["gap"].alias("gap"), p["length"].alias("length"), (p["value"] >= rule.shortest).alias("kept")))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(MATCHES))
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -76,8 +68,12 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text: str
     else:
         known = ledger.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("known"))
         unseen = blobs.join(known, "blob", "left").withColumn("rules", F.array_except(current, F.coalesce("known", F.array().cast("array<string>")))).where(F.size("rules") > 0)
-    found = [F.when(F.array_contains("rules", r.name), rule_spans(F.col("text"), r, k)).otherwise(F.array().cast(FINDINGS)) for k, r in enumerate(rules)]
-    return unseen.select("blob", "rules", F.sort_array(F.concat(*found)).alias("findings"))
+    found = [F.when(F.array_contains("rules", r.name), rule_matches(F.col("text"), r, k)).otherwise(F.array().cast(MATCHES)) for k, r in enumerate(rules)]
+    # What lies between the matches and the matches themselves add up to positions. Contents are already dealt out by their hash, so the sums need no shuffle.
+    matches = unseen.select("blob", "rules", F.posexplode_outer(F.concat(*found)).alias("place", "match")).select("blob", "rules", "place", "match.*")
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rank").orderBy("place")).cast("int")
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "rank", "kind", "end")
+    return matches.withColumn("end", end).groupBy("blob").agg(F.first("rules").alias("rules"), F.sort_array(F.collect_list(F.when(F.col("kept"), span))).alias("findings"))
 
 
 def secrets_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text", path: str = "doc_id", rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -23,6 +23,8 @@ from quadrante.sources.tables import read_table
 
 BITS = 64
 SEED = 42
+#: Hashes whose bits are counted at once.
+SLICE = 1 << 16
 #: For each bit of the syndrome, the positions of a word whose parity it is.
 PARITY_MASKS = np.array([sum(1 << p for p in range(BITS) if p >> j & 1) for j in range(6)], np.uint64)
 
@@ -38,8 +40,10 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     ends = np.cumsum([len(w) + 1 for w in held]) - 1
     starts = [0, *(ends[:-1] + 1).tolist()]
     hash_of, seed = xxhash.xxh64_intdigest, SEED
-    hashes = np.array([hash_of(joined[a:b], seed) for a, b in zip(starts, ends[min(words, len(held)) - 1 :].tolist())], np.uint64)
-    set_bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    hashes = np.fromiter((hash_of(joined[a:b], seed) for a, b in zip(starts, ends[min(words, len(held)) - 1 :].tolist())), np.uint64)
+    # The bits take eight times the room of the hashes, so long texts are counted in slices.
+    slices = (hashes[k : k + SLICE].view(np.uint8).reshape(-1, 8) for k in range(0, len(hashes), SLICE))
+    set_bits = sum(np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64) for part in slices)
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view(np.uint64)[0])
 
 

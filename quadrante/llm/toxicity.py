@@ -6,6 +6,7 @@ unlabelled text less the part that toxic text contributes, and that estimate is
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -21,9 +22,10 @@ from quadrante.sources.tables import read_table
 WORD = re.compile(r"[^\W\d_]+")
 #: Rows that the classifier is fitted on, at most: confirmed toxic ones and unlabelled ones.
 TOXIC_ROWS, UNLABELLED_ROWS = 10_000, 30_000
-FEATURES = 4096
-#: A feature occurs in this many toxic documents and this share of them at least, and so many times as often there as elsewhere.
-LEAST_DOCUMENTS, LEAST_SHARE, LEAST_LIFT = 3, 0.02, 4.0
+#: Words that the classifier weighs at most.
+FEATURES = 1 << 16
+#: A word is weighed if it is so many times as common in toxic documents as in all, and if chance would do that to it no more often than this.
+LEAST_LIFT, CHANCE = 4.0, 0.01
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[w] for w in sorted(held)), -30, 30))))
 
 
-def fit_non_negative(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, features: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_non_negative(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, features: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of least non-negative risk under the logistic loss.
 
     ``rows, columns`` name the words present in each document, ``toxic`` marks confirmed documents and ``prior`` is the share
@@ -62,7 +64,10 @@ def fit_non_negative(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, f
 
 
 def telling_words(sample: DataFrame) -> list[str]:
-    """Words much commoner in confirmed toxic documents than in unlabelled ones; at most FEATURES. ``sample``: ``text, toxic``."""
+    """Words much commoner in confirmed toxic documents than in unlabelled ones; at most FEATURES, the surest first. ``sample``: ``text, toxic``.
+
+    The test bounds the binomial tail of the word's documents that are toxic. So a rare word needs no more documents in a large
+    sample than in a small one."""
 
     def count(batches):
         found = {True: Counter(), False: Counter()}
@@ -73,10 +78,17 @@ def telling_words(sample: DataFrame) -> list[str]:
             yield {"word": list(words), "toxic": list(words.values()) if of else [0] * len(words), "other": [0] * len(words) if of else list(words.values())}
 
     sizes = sample.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")).first()
-    share = lambda kind: (F.col(kind) + 0.5) / (sizes[kind] + 1)
+    if not sizes["toxic"] or not sizes["other"]:
+        return []
     words = map_texts(sample, count, {"word": "string", "toxic": "long", "other": "long"}, "text", "toxic").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    telling = words.where((F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * sizes["toxic"])) & (share("toxic") >= LEAST_LIFT * share("other")))
-    return [r["word"] for r in telling.orderBy(F.desc("toxic"), "word").limit(FEATURES).select("word").collect()]
+    words = materialize(words)
+    expected = sizes["toxic"] / (sizes["toxic"] + sizes["other"])
+    total, share = F.col("toxic") + F.col("other"), F.col("toxic") / (F.col("toxic") + F.col("other"))
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0)
+    surprise = total * (share * F.log(F.greatest(share, F.lit(1e-9)) / expected) + rest)
+    lift = (F.col("toxic") / sizes["toxic"]) / ((F.col("other") + 0.5) / (sizes["other"] + 1))
+    telling = words.where((lift >= LEAST_LIFT) & (surprise >= -math.log(CHANCE)))
+    return [r["word"] for r in telling.orderBy(surprise.desc(), "word").limit(FEATURES).select("word").collect()]
 
 
 def learn_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text") -> ToxicityModel:
@@ -119,7 +131,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.05
     training = docs.where(~held_out)
     toxic = bounded_sample(labels.where("toxic = 1"), "doc_id", TOXIC_ROWS).select("doc_id")
-    unlabelled = bounded_sample(training.select("doc_id").join(labels.where("toxic = 1"), "doc_id", "left_anti"), "doc_id", UNLABELLED_ROWS)
+    # The risk estimator takes unlabelled text to be drawn from all text, confirmed documents included.
+    unlabelled = bounded_sample(training.select("doc_id"), "doc_id", UNLABELLED_ROWS)
     # The samples are bounded, so their ids are sent to every task and no other text is moved.
     pick = lambda ids: materialize(training.join(F.broadcast(ids), "doc_id", "left_semi"))
     model = learn_toxicity(pick(toxic), pick(unlabelled), min(max(float(prior), 0.001), 0.9))

@@ -6,7 +6,7 @@ import random
 import re
 from dataclasses import replace
 
-from quadrante.llm.language import identify_languages, learn_filters
+from quadrante.llm.language import identify_languages, learn_filters, sample_by_language
 from quadrante.llm.personal import CARD, PHONE, find_personal_data, luhn, personal_spans, valid_iban
 from quadrante.llm.secrets import RULES, scan_unseen, secrets_by_path
 from quadrante.llm.toxicity import learn_toxicity, score_toxicity
@@ -63,6 +63,14 @@ def test_personal_data_matches_brute_force(table):
         assert spans == by_hand(texts[r["doc_id"]])
 
 
+def test_secrets_in_a_long_text_and_an_empty_table(table):
+    # Made-up credentials; the text has 5 MB and 200,000 matches.
+    docs = table((1, "token=abc123, é " * 200_000 + "x" * 2_000_000))
+    found = secrets_by_path(docs, scan_unseen(docs)).first()["findings"]
+    assert len(found) == 200_000 and (found[-1]["start"], found[-1]["end"]) == (199_999 * 16, 199_999 * 16 + 12)
+    assert scan_unseen(docs.where("false")).count() == secrets_by_path(docs.where("false"), scan_unseen(docs)).count() == 0
+
+
 def test_accounts_and_logins_are_validated():
     text = "IBAN: DE89 3704 0044 0532 0130 00, IBAN: DE00 3704 0044 0532 0130 00, ftp://ann:pw@host/x"
     assert [(text[a:b], kind) for a, b, kind in personal_spans(text) if kind in ("iban", "login_url")] == [("DE89 3704 0044 0532 0130 00", "iban"), ("ftp://ann:pw@host", "login_url")]
@@ -92,6 +100,12 @@ def test_languages_of_held_out_texts(spark, table):
     assert identify_languages(docs, learn_filters(docs.where("false"))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_keep_all_their_labelled_rows(table):
+    docs = table(*[(k, "x", "common") for k in range(3000)], *[(k, "x", "rare") for k in range(5000, 5012)])
+    found = {r["lang"]: r["count"] for r in sample_by_language(docs, rows=300).groupBy("lang").count().collect()}
+    assert found["rare"] == 12 and 200 < found["common"] < 400
+
+
 def test_toxicity_of_held_out_texts(table):
     rng = random.Random(7)
     clean = lambda: " ".join(f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(40))

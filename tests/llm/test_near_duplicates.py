@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 import xxhash
 
+from quadrante.llm import components
 from quadrante.llm.components import connected_components
 from quadrante.llm.simhash import anchors_near, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates, nearest_anchor
+from quadrante.session import materialize
 
 
 def groups_by_hand(nodes, linked):
@@ -68,6 +70,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == groups_by_hand({n for link in chain for n in link}, chain)
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rng = random.Random(4)
+    shuffled, low_ends = rng.sample(range(10, 2000), 800), [0, *rng.sample(range(3000, 9000), 500), 1]
+    links = [*zip(shuffled, shuffled[1:]), *zip(low_ends, low_ends[1:])]
+    stored = []
+    monkeypatch.setattr(components, "materialize", lambda df: stored.append(1) or materialize(df))
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == dict.fromkeys(shuffled, min(shuffled)) | dict.fromkeys(low_ends, 0)
+    assert len(stored) <= 2 + 2 * 12
+
+
 def test_groups_of_odd_documents(table):
     text = " ".join(f"word{k}" for k in range(200))
     docs = table((4, text), (3, text), (9, None), (8, ""), (7, "another text"), (None, text), (5, "ANOTHER  text"), (5, "ANOTHER  text"))

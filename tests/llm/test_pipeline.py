@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import STAGES, benchmark_decontamination, line_dedup, quality_rules, simhash_dedup
@@ -58,3 +59,10 @@ def test_packed_documents_are_those_that_every_stage_kept(spark, folder):
 def test_stages_take_an_empty_table(spark, folder):
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).where("false")
     assert [stage(spark, docs, folder).count() for _, stage in STAGES] == [0] * 5
+
+
+def test_columns_named_like_results_keep_their_values(spark, folder):
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).withColumns({c: F.lit("mine") for c in ("row_key", "n_dropped", "n_lines", "digest", "doc")})
+    for stage in (quality_rules, line_dedup, simhash_dedup, benchmark_decontamination):
+        docs = stage(spark, docs, folder)
+        assert docs.count() > 0 and docs.where("row_key <> 'mine' or n_dropped <> 'mine' or n_lines <> 'mine' or digest <> 'mine' or doc <> 'mine'").isEmpty()

@@ -108,7 +108,7 @@ def hits_by_hand(text, items):
             for j in range(len(words) - len(run) + 1):
                 if words[j : j + len(run)] == run:
                     covered.update(range(j, j + len(run)))
-                    held.add(str(item))
+                    held.update([] if item is None else [str(item)])
     return len(words), len(covered), sorted(held)
 
 
@@ -118,7 +118,8 @@ def test_benchmark_hits_match_brute_force(spark, table):
     items = [(k, some(rng.randrange(1, 14))) for k in range(2, 25)] + [(30, "only-two"), (31, None), (32, "!?"), (33, ""), (2, "second passage of one item")]
     texts = [(k, some(rng.randrange(80))) for k in range(40)] + [(50, None), (51, ""), (52, "so ONLY, two."), (53, items[0][1] + "\n" + items[3][1]), (53, "again")]
     texts += [(None, " ".join(t for _, t in items if t)), (None, "only two"), (None, "again")]
-    bench = spark.createDataFrame([(*i, "extra") for i in items] + [(None, "the of", "extra")], "item_id int, text string, doc string")
+    items.append((None, "the of"))
+    bench = spark.createDataFrame([(*i, "extra") for i in items], "item_id int, text string, doc string")
     by_id = lambda rows: sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, *r[1:]))
     expected = by_id((i, *hits_by_hand(t, [x for x in items if x[1]])) for i, t in texts)
     for block in (1 << 20, 100):

@@ -45,7 +45,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Documents without a benchmark passage; rows that share an id, or have none, are judged one by one."""
     row_key, name = F.concat_ws(":", F.col("doc_id"), F.hex(F.xxhash64("text"))), free_name(docs, "row_key")
     hits = benchmark_hits(docs.select(row_key.alias(name), "text"), read_table(spark, sf_dir, "benchmark"), name)
-    return docs.join(hits.where(F.size("items") > 0).select(name), row_key == F.col(name), "left_anti")
+    return docs.join(hits.where(F.size("starts") > 0).select(name), row_key == F.col(name), "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,16 +18,17 @@ from quadrante.sources.tables import read_table
 BLOCK = 4096
 
 
-def encoded_lengths(docs: DataFrame, text: str = "text", tokenizers: str | None = None) -> DataFrame:
-    """``n_tokens`` of each text, one row per input row; null and empty texts have 0 tokens."""
+def encoded_lengths(docs: DataFrame, text: str = "text", tokenizers: str | None = None, keep: str | None = None) -> DataFrame:
+    """``n_tokens`` of each text, one row per input row, beside the string column ``keep`` if given; null and empty texts have 0 tokens."""
     folder = tokenizer_folder(tokenizers)
+    kept = {keep: "string"} if keep else {}
 
     def count(batches):
         encode = encoder(folder)
-        for (texts,) in batches:
-            yield {"n_tokens": [len(encode(t)) for t in texts]}
+        for texts, *others in batches:
+            yield dict(zip(kept, others)) | {"n_tokens": [len(encode(t)) for t in texts]}
 
-    return map_texts(docs, count, {"n_tokens": "long"}, text)
+    return map_texts(docs, count, kept | {"n_tokens": "long"}, text, *kept)
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:

@@ -66,3 +66,18 @@ def test_columns_named_like_results_keep_their_values(spark, folder):
     for stage in (quality_rules, line_dedup, simhash_dedup, benchmark_decontamination):
         docs = stage(spark, docs, folder)
         assert docs.count() > 0 and docs.where("row_key <> 'mine' or n_dropped <> 'mine' or n_lines <> 'mine' or digest <> 'mine' or doc <> 'mine'").isEmpty()
+
+
+def test_report_counts_what_is_left_of_each_source(spark, folder, scratch_dir):
+    other = os.path.join(scratch_dir, "other")
+    source = F.when(F.col("doc_id") == 32, "junk").when(F.col("doc_id") > 10, "site")
+    spark.read.parquet(os.path.join(folder, "documents.parquet")).withColumn("source", source).write.parquet(os.path.join(other, "documents.parquet"))
+    for name in ("benchmark", "labels"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).write.parquet(os.path.join(other, f"{name}.parquet"))
+    found = {(r["source"], r["stage"]): r for r in corpus_pipeline.source_report(spark, other).collect()}
+    assert len(found) == 3 * 5 and found["junk", "documents"]["n_docs"] == 1
+    assert found["junk", "quality rules"]["n_docs_removed"] == 1 and found["junk", "benchmark decontamination"]["share_left"] == 0
+    assert found["site", "benchmark decontamination"]["n_docs_removed"] == 1
+    for source in (None, "site", "junk"):
+        steps = [found[source, s] for s in ("documents", *(name for name, _ in STAGES[:-1]))]
+        assert steps[0]["n_tokens"] == steps[-1]["n_tokens"] + sum(s["n_tokens_removed"] for s in steps)

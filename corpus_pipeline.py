@@ -6,19 +6,19 @@ shares, so a lost executor never sends the pipeline back to its start."""
 
 from __future__ import annotations
 
-import tempfile
-from uuid import uuid4
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrante.llm.common import free_name
 from quadrante.llm.decontamination import benchmark_hits
+from quadrante.llm.lengths import encoded_lengths
 from quadrante.llm.lines import drop_repeated_lines
 from quadrante.llm.packing import cut_documents, pack
 from quadrante.llm.quality import keep_good_documents
 from quadrante.llm.simhash import drop_near_duplicates
-from quadrante.session import checkpoint_dir
+from quadrante.session import materialize, new_folder, written
 from quadrante.sources.tables import read_table
 
 
@@ -62,11 +62,37 @@ STAGES = [
 ]
 
 
+def cleaned(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """The ``documents`` table and what is left of it after each stage but the last."""
+    folder = new_folder(spark, "corpus")
+    kept = [read_table(spark, sf_dir, "documents")]
+    for k, (_, stage) in enumerate(STAGES[:-1]):
+        kept.append(written(stage(spark, kept[-1], sf_dir), f"{folder}/{k}"))
+    return kept
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table."""
-    folder = f"{checkpoint_dir(spark) or tempfile.mkdtemp()}/corpus-{uuid4().hex}"
-    docs = read_table(spark, sf_dir, "documents")
-    for k, (_, stage) in enumerate(STAGES[:-1]):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return STAGES[-1][1](spark, cleaned(spark, sf_dir)[-1], sf_dir)
+
+
+def source_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stage leaves of each source, to find sources that are not worth crawling.
+
+    One row per source and stage, ``documents`` first: documents and tokens that are left, what the stage removed, and the share of the source's
+    tokens that is left. A source keeps its rows when nothing of it is left; null is a source of its own."""
+    names = ["documents", *(name for name, _ in STAGES[:-1])]
+    counts = []
+    for k, docs in enumerate(cleaned(spark, sf_dir)):
+        tokens = encoded_lengths(docs, keep="source").groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+        counts.append(tokens.withColumn("step", F.lit(k)))
+    left = materialize(reduce(DataFrame.unionByName, counts))
+    steps = F.posexplode(F.array(*map(F.lit, names))).alias("at", "stage")
+    grid = left.where("step = 0").select(F.col("source").alias("of_source"), steps)
+    rows = grid.join(left, F.col("of_source").eqNullSafe(F.col("source")) & (F.col("at") == F.col("step")), "left")
+    rows = rows.select("of_source", "at", "stage", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_docs", "n_tokens")])
+    order = Window.partitionBy("of_source").orderBy("at")
+    removed = lambda c: F.coalesce(F.lag(c).over(order) - F.col(c), F.lit(0)).alias(f"{c}_removed")
+    whole = F.first("n_tokens").over(order)
+    return rows.select(F.col("of_source").alias("source"), "stage", "n_docs", "n_tokens", removed("n_docs"), removed("n_tokens"),
+                       F.when(whole > 0, F.col("n_tokens") / whole).alias("share_left"))

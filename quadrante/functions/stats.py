@@ -1,4 +1,4 @@
-"""Exact percentiles with linear interpolation.
+"""Exact percentiles with linear interpolation, stated in SQL.
 
 The value at fraction ``p`` of ``n`` sorted values sits at position
 ``(n - 1) * p``; between two neighbours it is ``lo + (hi - lo) * frac``, so a
@@ -8,31 +8,9 @@ compared with the data without a last-bit difference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def sorted_values(col: Column | str) -> Column:
-    """Aggregate: the non-null values of a group as a sorted array."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.array_sort(F.collect_list(c))
-
-
-def interpolate(sorted_array: Column, p: Column | float) -> Column:
-    """Percentile ``p`` (a fraction, constant or per row) of a sorted array;
-    null for an empty array."""
-    pc = p if isinstance(p, Column) else F.lit(float(p))
-    n = F.size(sorted_array)
-    pos = (n - 1).cast("double") * pc
-    lo_i = F.floor(pos)
-    hi_i = F.ceil(pos)
-    lo = F.element_at(sorted_array, (lo_i + 1).cast("int"))
-    hi = F.element_at(sorted_array, (hi_i + 1).cast("int"))
-    return F.when(n > 0, lo + (hi - lo) * (pos - lo_i))
-
 
 def percentile_sql(sorted_list: str, p: str) -> str:
-    """The same rule in DuckDB SQL over a sorted list expression."""
+    """The percentile in DuckDB SQL over a sorted list expression."""
     n = f"len({sorted_list})"
     pos = f"(({n} - 1)::double * ({p}))"
     lo = f"{sorted_list}[floor({pos})::bigint + 1]"

@@ -76,18 +76,26 @@ def row_history(df: DataFrame, keys: list[str], value: str, window: int, block:
     return h.filter(~F.col("_halo") & (F.col("pos") > window)).drop("_block", "_halo")
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float | str]) -> DataFrame:
     """One row per group with a column for each entry of ``fractions``, interpolated
-    linearly between neighbours; nulls in ``value`` are left out. Values are
-    ranked in buckets of similar size, so a large group is shared by many tasks.
+    linearly between neighbours; nulls in ``value`` are left out. A fraction may be the name of a
+    column that is constant in each group. Equal values are counted first and then
+    ranked in many buckets, so neither a large group nor a frequent value ends up in one task.
     Without ``keys`` all rows are one group."""
     v = F.col(value)
-    known = df.select(*keys, value).filter(v.isNotNull())
-    ranked = with_positions(known, keys, value, F.signum(v) * F.floor(8 * F.log1p(F.abs(v))))
-
-    def at(fraction: float) -> Column:
-        place = (F.col("n") - 1) * F.lit(fraction)
-        low, high = (F.max(F.when(F.col("pos") == near(place) + 1, v)) for near in (F.floor, F.ceil))
+    own = [F.first(p).alias(p) for p in fractions.values() if isinstance(p, str)]
+    counted = df.filter(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"), *own) \
+        .withColumn("_bucket", F.signum(v) * F.floor(256 * F.log1p(F.abs(v))))
+    so_far = lambda c, w: F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    buckets = counted.groupBy(*keys, "_bucket").agg(F.sum("_count").alias("_size"))
+    before = buckets.select(*keys, "_bucket", (so_far("_size", Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_size")).alias("_before"),
+                            F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"))
+    ranked = counted.join(before, [*keys, "_bucket"]) \
+        .withColumn("_end", F.col("_before") + so_far("_count", Window.partitionBy(*keys, "_bucket").orderBy(value)))
+
+    def at(fraction: float | str) -> Column:
+        place = (F.col("_n") - 1) * (F.col(fraction) if isinstance(fraction, str) else F.lit(fraction))
+        low, high = (F.max(F.when((near(place) < F.col("_end")) & (near(place) >= F.col("_end") - F.col("_count")), v)) for near in (F.floor, F.ceil))
         return low + (high - low) * F.max(place - F.floor(place))
 
     return ranked.groupBy(*keys).agg(*[at(p).alias(name) for name, p in fractions.items()])

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrante.functions.numbers import round_half_even
-from quadrante.functions.stats import interpolate, sorted_values
+from quadrante.operators.positions import exact_percentiles
 from quadrante.operators.summaries import SEGMENT, exact_sum
 from quadrante.session import materialize
 
@@ -20,10 +19,9 @@ YEARS = (2018, 2021)
 
 SEGMENT_PANEL_COLUMNS = SEGMENT + ["cd_ops", "ano", "trimestre", "receita", "despesa"]
 
-# Growth ratios and shares are rounded to this many decimals before they are
-# ranked and compared with percentiles, so that values equal on paper (entities
-# imputed along the same index) compare equal despite last-bit differences.
-COMPARE_DIGITS = 12
+# A share this little above a percentile counts as equal to it: entities imputed
+# along the same index have equal shares on paper, which differ in their last bits.
+SAME_SHARE = 1e-12
 
 
 def excluded_entities(settings: DataFrame) -> DataFrame:
@@ -58,6 +56,15 @@ def quarter_calendar(first_year: int, last_year: int) -> Column:
     return F.array(*items)
 
 
+def measure_percentiles(rows: DataFrame, cell: list[str], prefix: str, fractions: dict[str, float | str]) -> DataFrame:
+    """Per cell, a column ``<name>_<measure>`` for each of the ``fractions`` of the column ``<prefix>_<measure>``."""
+    own = [p for p in fractions.values() if isinstance(p, str)]
+    values = F.array(*[F.struct(F.lit(m).alias("medida"), F.col(f"{prefix}_{m}").alias("valor")) for m in MEASURES])
+    long = rows.select(*cell, *own, F.explode(values).alias("x")).select(*cell, *own, "x.medida", "x.valor")
+    found = exact_percentiles(long, [*cell, "medida"], "valor", fractions)
+    return found.groupBy(*cell).agg(*[F.max(F.when(F.col("medida") == m, F.col(name))).alias(f"{name}_{m}") for name in fractions for m in MEASURES])
+
+
 def peer_growth_index(seg: DataFrame, completeness: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """Chained median growth of complete peers per segment and quarter.
 
@@ -69,21 +76,15 @@ def peer_growth_index(seg: DataFrame, completeness: DataFrame, years: tuple[int,
     peers = seg.join(complete, SEGMENT + ["cd_ops"], "left_semi")
     w = Window.partitionBy(*SEGMENT, "cd_ops", "ano").orderBy("trimestre")
     for m in MEASURES:
-        peers = peers.withColumn(f"r_{m}", round_half_even(
-            F.coalesce(F.try_divide(F.col(m), F.lag(m).over(w)), F.lit(0.0)), COMPARE_DIGITS))
+        peers = peers.withColumn(f"r_{m}", F.coalesce(F.try_divide(F.col(m), F.lag(m).over(w)), F.lit(0.0)))
     cell = SEGMENT + ["ano", "trimestre"]
-    bounds = peers.groupBy(*cell).agg(*[sorted_values(f"r_{m}").alias(f"s_{m}") for m in MEASURES])
-    for m in MEASURES:
-        bounds = bounds.withColumn(f"p25_{m}", interpolate(F.col(f"s_{m}"), 0.25)) \
-                       .withColumn(f"p75_{m}", interpolate(F.col(f"s_{m}"), 0.75))
-    bounds = bounds.drop(*[f"s_{m}" for m in MEASURES])
+    peers = materialize(peers.select(*cell, *[f"r_{m}" for m in MEASURES]))
+    bounds = measure_percentiles(peers, cell, "r", {"p25": 0.25, "p75": 0.75})
     inside = F.lit(True)
     for m in MEASURES:
         inside = inside & F.col(f"r_{m}").between(F.col(f"p25_{m}"), F.col(f"p75_{m}"))
     kept = peers.join(bounds, cell).filter(inside)
-    g = kept.groupBy(*cell).agg(
-        F.count(F.lit(1)).alias("n_peers"),
-        *[interpolate(sorted_values(f"r_{m}"), 0.5).alias(f"g_{m}") for m in MEASURES])
+    g = kept.groupBy(*cell).agg(F.count(F.lit(1)).alias("n_peers")).join(measure_percentiles(kept, cell, "r", {"g": 0.5}), cell)
     segments = seg.select(*SEGMENT).distinct()
     grid = segments.select(*SEGMENT, F.explode(quarter_calendar(*years)).alias("q")).select(
         *SEGMENT, F.col("q.ano").alias("ano"), F.col("q.trimestre").alias("trimestre"))
@@ -138,18 +139,10 @@ def smooth_quarter_spikes(rows: DataFrame, years: Column, trigger: Column) -> Da
     ey = Window.partitionBy(*SEGMENT, "cd_ops", "ano")
     for m in MEASURES:
         inside = inside.withColumn(f"t_{m}", F.sum(m).over(ey))
-        inside = inside.withColumn(f"s_{m}", round_half_even(
-            F.when(F.col(f"t_{m}") != 0, F.col(m) / F.col(f"t_{m}")), COMPARE_DIGITS))
+        inside = inside.withColumn(f"s_{m}", F.when(F.col(f"t_{m}") != 0, F.col(m) / F.col(f"t_{m}")))
     cell = SEGMENT + ["ano", "trimestre"]
-    stats = inside.groupBy(*cell).agg(
-        F.first("_trigger").alias("_p"),
-        *[sorted_values(f"s_{m}").alias(f"v_{m}") for m in MEASURES])
-    stats = stats.select(
-        *cell,
-        *[interpolate(F.col(f"v_{m}"), 0.5).alias(f"med_{m}") for m in MEASURES],
-        interpolate(F.col("v_receita"), F.col("_p")).alias("_limit"))
-    j = inside.join(stats, cell)
-    spike = F.col("s_receita") > F.col("_limit")
+    j = inside.join(measure_percentiles(inside, cell, "s", {"med": 0.5, "limit": "_trigger"}), cell, "left")
+    spike = F.col("s_receita") > F.col("limit_receita") + SAME_SHARE
     for m in MEASURES:
         reset = F.col(f"t_{m}") * F.col(f"med_{m}")
         j = j.withColumn(f"c_{m}", F.when(spike & (reset != 0), reset).otherwise(F.col(m)))
@@ -184,7 +177,7 @@ def repair_all_segments(panel: DataFrame, settings: DataFrame) -> DataFrame:
     conf = settings.select(*SEGMENT, "imputar", "anos_suavizar", "gatilho")
     use_imputed = imputed.join(conf.filter("imputar"), SEGMENT, "left_semi")
     plain = seg.join(conf.filter("imputar"), SEGMENT, "left_anti").withColumn("imputado", F.lit(False))
-    rows = use_imputed.unionByName(plain).join(conf, SEGMENT, "left")
+    rows = materialize(use_imputed.unionByName(plain).join(conf, SEGMENT, "left"))
     smoothed = smooth_quarter_spikes(rows, F.col("anos_suavizar"), F.coalesce(F.col("gatilho"), F.lit(0.51)))
     return smoothed.drop("imputar", "anos_suavizar", "gatilho")
 

@@ -104,8 +104,7 @@ SELECT *, bool_and(n_trimestres = 4) OVER (PARTITION BY {_SEG}, cd_ops) AS compl
 
 PEER_ROWS_STEP = f"""
 SELECT s.*,
-  round_even(coalesce(s.receita / lag(s.receita) OVER w, 0) * 1e12, 0) / 1e12 AS r_receita,
-  round_even(coalesce(s.despesa / lag(s.despesa) OVER w, 0) * 1e12, 0) / 1e12 AS r_despesa
+  coalesce(s.receita / lag(s.receita) OVER w, 0) AS r_receita, coalesce(s.despesa / lag(s.despesa) OVER w, 0) AS r_despesa
 FROM segment_panel s
 WHERE EXISTS (SELECT 1 FROM entity_completeness c WHERE c.completa AND c.contratacao = s.contratacao
               AND c.modalidade = s.modalidade AND c.port_ops = s.port_ops AND c.cd_ops = s.cd_ops)
@@ -187,8 +186,7 @@ def smooth_steps(source: str) -> list[tuple[str, str]]:
     return [
         ("sm_base", f"SELECT *, coalesce(list_contains(_years, ano), false) AS _scope FROM {source}"),
         ("sm_in", f"""
-SELECT *, round_even(CASE WHEN t_receita <> 0 THEN receita / t_receita END * 1e12, 0) / 1e12 AS s_receita,
-  round_even(CASE WHEN t_despesa <> 0 THEN despesa / t_despesa END * 1e12, 0) / 1e12 AS s_despesa
+SELECT *, CASE WHEN t_receita <> 0 THEN receita / t_receita END AS s_receita, CASE WHEN t_despesa <> 0 THEN despesa / t_despesa END AS s_despesa
 FROM (SELECT *, sum(receita) OVER ({ey}) AS t_receita, sum(despesa) OVER ({ey}) AS t_despesa
       FROM sm_base WHERE _scope) t"""),
         ("sm_stats", f"""
@@ -198,10 +196,10 @@ SELECT {_SEG}, ano, trimestre,
   {_pct('s_receita', 'first(_trigger)', 's_receita IS NOT NULL')} AS lim
 FROM sm_in GROUP BY {_SEG}, ano, trimestre"""),
         ("sm_c", f"""
-SELECT i.*, st.med_receita, st.med_despesa, (i.s_receita > st.lim) AS spike,
-  CASE WHEN i.s_receita > st.lim AND i.t_receita * st.med_receita <> 0 THEN i.t_receita * st.med_receita
+SELECT i.*, st.med_receita, st.med_despesa, (i.s_receita > st.lim + {RP.SAME_SHARE}) AS spike,
+  CASE WHEN i.s_receita > st.lim + {RP.SAME_SHARE} AND i.t_receita * st.med_receita <> 0 THEN i.t_receita * st.med_receita
        ELSE i.receita END AS c_receita,
-  CASE WHEN i.s_receita > st.lim AND i.t_despesa * st.med_despesa <> 0 THEN i.t_despesa * st.med_despesa
+  CASE WHEN i.s_receita > st.lim + {RP.SAME_SHARE} AND i.t_despesa * st.med_despesa <> 0 THEN i.t_despesa * st.med_despesa
        ELSE i.despesa END AS c_despesa
 FROM sm_in i JOIN sm_stats st USING ({_SEG}, ano, trimestre)"""),
         ("smoothed", f"""

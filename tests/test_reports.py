@@ -50,5 +50,8 @@ def test_percentiles_of_uneven_groups(spark):
     rows = spark.createDataFrame([(k, float(x)) for k, v in groups.items() for x in v] + [("b", None)], "k string, x double")
     found = {r["k"]: (r["low"], r["high"]) for r in exact_percentiles(rows, ["k"], "x", {"low": 0.1, "high": 0.75}).collect()}
     assert all(np.allclose(found[k], np.percentile(v, [10, 75]), rtol=1e-12) for k, v in groups.items())
+    per_group = rows.withColumn("p", F.when(F.col("k") == "c", 0.9).otherwise(0.3))
+    own = {r["k"]: r["x"] for r in exact_percentiles(per_group, ["k"], "x", {"x": "p"}).collect()}
+    assert all(np.isclose(own[k], np.percentile(v, 90 if k == "c" else 30), rtol=1e-12) for k, v in groups.items())
     whole = exact_percentiles(rows, [], "x", {"half": 0.5}).first()["half"]
     assert np.isclose(whole, np.median(np.concatenate(list(groups.values()))), rtol=1e-12)

@@ -26,33 +26,35 @@ INDICATORS = ["ipca", "selic", "dolar_diff", "pnad_diff"]
 
 
 def family_forecasts(train: DataFrame, frame: DataFrame, families: list[str]) -> DataFrame:
-    """``familia, segment, trimestre, medida, previsao`` of each family for the quarters of ``frame``, which directly follow ``train``.
+    """``familia, cenario, segment, trimestre, medida, previsao`` of each family for the quarters of ``frame``, a future frame.
 
-    ``frame`` has the columns of a future frame. Independent fits run side by side."""
-    horizon = int(frame.groupBy("cenario", *SEGMENT).count().agg(F.max("count")).first()[0] or 1)
-    columns = [*SEGMENT, "trimestre", "medida", "previsao"]
+    Families that read no indicators forecast the same in every scenario. Independent fits run side by side."""
+    last = train.groupBy(*SEGMENT).agg(F.max("t").alias("last"))
+    horizon = int(frame.join(last, SEGMENT).agg(F.max(F.col("t") - F.col("last"))).first()[0] or 1)
+    asked = frame.select("cenario", *SEGMENT, "trimestre")
 
     def naive() -> DataFrame:
         long = SE.to_long(train, SEGMENT, SE.SERIES_MEASURES, ["t"])
         last = long.groupBy(*SEGMENT, "medida").agg(F.max_by("valor", "t").alias("previsao"))
-        return frame.select(*SEGMENT, "trimestre").join(last, SEGMENT)
-
-    def trees(kind: str) -> DataFrame:
-        # Steps are counted from each segment's own end, so that all segments advance together.
-        step = F.row_number().over(Window.partitionBy("cenario", *SEGMENT).orderBy("t"))
-        return LR.ensemble_forecast(train, frame.withColumn("t", step), kind, SE.SERIES_MEASURES)
+        return asked.join(last, SEGMENT)
 
     fits = {
         "naive": naive,
         "var": lambda: V.var_forecast(train, SEGMENT, SE.SERIES_MEASURES, p=2, horizon=horizon, min_rows=FAMILIES["var"]),
-        "varx": lambda: MV.varx_forecast(train, frame, p=1).filter("transformacao = 'nivel'"),
+        "varx": lambda: SE.over_whole_horizon(train, frame, lambda whole: MV.varx_forecast(train, whole, p=1).filter("transformacao = 'nivel'")),
         "varma": lambda: MV.varma_forecast(train, p=1, q=1, horizon=horizon, trends=["c"]),
         "vecm": lambda: MV.vecm_forecast(train, horizon=horizon).filter("secao = 'previsao'").withColumnRenamed("valor", "previsao"),
-        "forest": partial(trees, "forest"),
-        "boosted": partial(trees, "boosted"),
+        "forest": lambda: LR.ensemble_forecast(train, frame, "forest", SE.SERIES_MEASURES),
+        "boosted": lambda: LR.ensemble_forecast(train, frame, "boosted", SE.SERIES_MEASURES),
         "kernel": lambda: KR.svr_forecast(train, frame, SE.SERIES_MEASURES, kernels=["rbf"]),
     }
-    one = lambda name: materialize(fits[name]().select(F.lit(name).alias("familia"), *columns))
+
+    def one(name: str) -> DataFrame:
+        found = fits[name]()
+        keys = [c for c in asked.columns if c in found.columns]
+        rows = asked.join(found.select(*keys, "medida", "previsao"), keys)
+        return materialize(rows.select(F.lit(name).alias("familia"), *asked.columns, "medida", "previsao"))
+
     return reduce(DataFrame.unionByName, in_parallel(train.sparkSession, [partial(one, name) for name in families]))
 
 

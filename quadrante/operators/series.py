@@ -9,6 +9,7 @@ quarter, so no window group grows with the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from quadrante.functions.numbers import safe_div
 from quadrante.functions.periods import label_of_index, quarter_index, quarter_of_label
 from quadrante.operators.regression import fit_equations, product_sums, roll_forward
 from quadrante.operators.summaries import SEGMENT, exact_sum
+from quadrante.session import materialize
 
 SERIES_MEASURES = ["receita", "despesa", "benefm"]
 INDICATORS = ["ipca", "selic", "dolar", "pnad"]
@@ -172,6 +174,28 @@ def future_frame(series: DataFrame, future: DataFrame) -> DataFrame:
                     "pnad_diff", "pandemia")
 
 
+def whole_horizon(series: DataFrame, future: DataFrame) -> DataFrame:
+    """``future`` and the quarters that it lacks between a segment's last row in ``series`` and its last forecast quarter.
+
+    Their calendar and indicators come from other segments' rows; a quarter that no segment has stays out."""
+    features = ["trimestre", "quarter", "ipca", "selic", "dolar_diff", "pnad_diff", "pandemia"]
+    asked = future.select("cenario", *SEGMENT, "t", *features)
+    last = series.groupBy(*SEGMENT).agg(F.max("t").alias("last"))
+    spans = asked.groupBy("cenario", *SEGMENT).agg(F.max("t").alias("end")).join(last, SEGMENT).filter("last < end")
+    lacking = spans.select("cenario", *SEGMENT, F.explode(F.sequence(F.col("last") + 1, F.col("end"))).alias("t")) \
+        .join(asked, ["cenario", *SEGMENT, "t"], "left_anti")
+    known = lambda rows, keys, name: rows.groupBy(*keys).agg(F.struct(*[F.max(c).alias(c) for c in features]).alias(name))
+    found = lacking.join(known(series, ["t"], "past"), "t", "left").join(known(asked, ["cenario", "t"], "ahead"), ["cenario", "t"], "left") \
+        .withColumn("at", F.coalesce("past", "ahead")).filter("at IS NOT NULL")
+    return asked.unionByName(found.select("cenario", *SEGMENT, "t", "at.*"))
+
+
+def over_whole_horizon(series: DataFrame, future: DataFrame, forecast: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The quarters of ``future`` out of a step-by-step ``forecast`` that starts right after each segment's last quarter."""
+    found = forecast(materialize(whole_horizon(series, future)))
+    return found.join(future.select("cenario", *SEGMENT, "trimestre"), ["cenario", *SEGMENT, "trimestre"], "left_semi").select(*found.columns)
+
+
 def naive_forecast(long: DataFrame, keys: list[str]) -> DataFrame:
     """Previous value as forecast, in sample and for the next quarter."""
     w = Window.partitionBy(*keys).orderBy("t")

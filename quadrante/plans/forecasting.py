@@ -432,12 +432,15 @@ def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     difference fed back at each quarter."""
     series = segment_quarterly_series(spark, folder)
     future = _future(spark, folder, series)
-    parts = []
-    for measure in SE.SERIES_MEASURES:
-        model, assembler, _ = LR.fit_measure(series, measure, "forest")
-        parts.append(LR.recursive_forecast(series, future, measure, model, assembler)
-                     .withColumn("medida", F.lit(measure)))
-    return reduce(DataFrame.unionByName, parts)
+
+    def forecast(whole: DataFrame) -> DataFrame:
+        parts = []
+        for measure in SE.SERIES_MEASURES:
+            model, assembler, _ = LR.fit_measure(series, measure, "forest")
+            parts.append(LR.recursive_forecast(series, whole, measure, model, assembler).withColumn("medida", F.lit(measure)))
+        return reduce(DataFrame.unionByName, parts)
+
+    return SE.over_whole_horizon(series, future, forecast)
 
 
 def cascade_forecast(spark: SparkSession, folder: str) -> DataFrame:

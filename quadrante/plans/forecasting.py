@@ -17,6 +17,7 @@ from quadrante.operators import diagnostics as DG
 from quadrante.operators import kernels as KR
 from quadrante.operators import learners as LR
 from quadrante.operators import multivariate as MV
+from quadrante.operators import outlook as OL
 from quadrante.operators import series as SE
 from quadrante.operators import var as V
 from quadrante.operators.summaries import SEGMENT
@@ -427,6 +428,43 @@ def segment_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return CP.holdout_accuracy(segment_quarterly_series(spark, folder))
 
 
+def market_outlook(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The market and each contract type to 2024, added up from every segment's forecast by the family that did best on held-out quarters.
+
+    The segments' forecasts and the family used are written to ``out``/segment_forecasts, or to a folder of the run's own."""
+    series = segment_quarterly_series(spark, folder)
+    forecasts = OL.chosen_forecasts(series, _future(spark, folder, series), CP.holdout_accuracy(series))
+    return OL.market_outlook(series, written(forecasts, f"{out or new_folder(spark, 'market-outlook')}/segment_forecasts"))
+
+
+def segment_data_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quarters keep a forecast family from being fitted to a segment."""
+    return OL.data_gaps(segment_quarterly_series(spark, folder), SQ.repair_settings(spark, folder))
+
+
+_ANY_MEASURE = " OR ".join(f"s.{m} IS NULL" for m in SE.SERIES_MEASURES)
+_ANY_INDICATOR = " OR ".join(f"s.{c} IS NULL" for c in CP.INDICATORS)
+_FAMILIES = ", ".join(f"('{f}', {n}, {f in CP.JOINT}, {f in CP.WITH_INDICATORS})" for f, n in OL.NEEDED.items())
+
+SEGMENT_DATA_GAPS_SQL = compose(SERIES_STEPS, f"""
+, seg AS (SELECT {_SEG} FROM repair_settings UNION SELECT {_SEG} FROM series),
+cells AS (
+  SELECT g.contratacao, g.modalidade, g.port_ops, m.medida, f.familia, f.n_minimo, k, (2018 + k // 4)::varchar || 'Q' || (k % 4 + 1)::varchar AS trimestre,
+    (CASE m.medida WHEN 'receita' THEN s.receita WHEN 'despesa' THEN s.despesa ELSE s.benefm END) IS NULL
+      OR (f.joint AND ({_ANY_MEASURE})) OR (f.indicators AND ({_ANY_INDICATOR})) AS missing
+  FROM seg g CROSS JOIN range(0, 16) r(k) CROSS JOIN (VALUES ('receita'), ('despesa'), ('benefm')) m(medida)
+  CROSS JOIN (VALUES {_FAMILIES}) f(familia, n_minimo, joint, indicators)
+  LEFT JOIN series s ON (s.contratacao, s.modalidade, s.port_ops, s.t) = (g.contratacao, g.modalidade, g.port_ops, k + 1)),
+islands AS (SELECT *, sum(missing::int) OVER (PARTITION BY {_SEG}, medida, familia ORDER BY k) AS island FROM cells),
+runs AS (SELECT {_SEG}, medida, familia, island, count(*) FILTER (NOT missing) AS n FROM islands GROUP BY ALL),
+longest AS (SELECT {_SEG}, medida, familia, max(n)::int AS n_seguidos FROM runs GROUP BY ALL),
+gone AS (SELECT {_SEG}, medida, familia, n_minimo, coalesce(list(trimestre ORDER BY k) FILTER (missing), []) AS faltantes FROM cells GROUP BY ALL)
+SELECT {_SEG}, medida, familia, faltantes, n_seguidos, n_minimo, n_seguidos >= n_minimo AS suficiente,
+  CASE WHEN n_seguidos < n_minimo THEN 'só ' || n_seguidos || ' trimestres seguidos de ' || n_minimo || ' necessários' END AS motivo
+FROM gone JOIN longest USING ({_SEG}, medida, familia)
+""")
+
+
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of all measures step by step, showing the lagged difference and second
     difference fed back at each quarter."""

@@ -1,7 +1,8 @@
 """Faulty lines of the regulator feeds, counted by kind before a panel is built.
 
-Equal lines are combined first and lines are then summed per entity, both inside
-each task before the shuffle, so an entity with a large share of all lines stays cheap.
+Copies are found by a digest of the whole line, so the shuffle carries a few bytes per line
+and spreads the lines of a large entity over all tasks; lines are then summed per entity
+inside each task before the next shuffle.
 """
 
 from __future__ import annotations
@@ -40,14 +41,24 @@ def _report(per_entity: DataFrame, table: str, faults: list[str]) -> DataFrame:
     return sums.select(rows).select(F.lit(table).alias("tabela"), "linha.problema", "linha.contagem.n_linhas", "linha.contagem.n_entidades")
 
 
+def line_digest(columns: list[str]) -> Column:
+    """The first 128 bits of the SHA-256 of a line. Each value is preceded by its length
+    and null has a mark of its own, so only lines equal in all columns share their digest."""
+    texts = [F.col(c).cast("string") for c in columns]
+    line = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
+    return F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
+
+
 def faulty_lines(lines: DataFrame, table: str, entity: str, faults: dict[str, Column], registry: DataFrame) -> DataFrame:
     """Lines and entities per fault of one feed, with copies beyond the first
     of equal lines and lines of entities that the registry lacks."""
     n = F.col("_n")
-    distinct = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_entity = distinct.groupBy(F.col(entity).alias("_entity")).agg(
+    short = lines.select(F.col(entity).alias("_entity"), line_digest(lines.columns).alias("_digest"), *[fault.alias(name) for name, fault in faults.items()])
+    # Most lines have no copy: combining them before the shuffle would only fill memory and spill.
+    distinct = short.repartition("_digest").groupBy(*short.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_entity = distinct.groupBy("_entity").agg(
         F.sum(n).alias("_lines"), F.sum(n - 1).alias("linha_repetida"),
-        *[F.sum(F.when(fault, n).otherwise(0)).alias(name) for name, fault in faults.items()])
+        *[F.sum(F.when(F.col(name), n).otherwise(0)).alias(name) for name in faults])
     known = registry.select(F.col("cd_operado").alias("_entity")).distinct().withColumn("_known", F.lit(True))
     checked = per_entity.join(known, "_entity", "left").withColumn("sem_cadastro", F.when(F.col("_known").isNull(), F.col("_lines")).otherwise(0))
     return _report(checked, table, [*faults, "linha_repetida", "sem_cadastro"])

@@ -33,3 +33,19 @@ def test_each_fault_is_counted(spark):
         ("member_counts", "sem_cadastro"): (0, 0), ("operator_registry", "entidade_repetida"): (2, 1)}
     empty = feed_quality_report(ledger.limit(0), members.limit(0), registry.limit(0)).collect()
     assert len(empty) == 10 and all(r.n_linhas == 0 for r in empty)
+
+
+def test_only_lines_equal_in_every_column_are_copies(spark):
+    # Made-up lines whose columns hold the same characters, cut at different places, and the marks that a null might be mistaken for.
+    lines = [("1", "ab", "c"), ("1", "a", "bc"), ("1", None, "c"), ("1", "", "c"), ("1", "-", "c"), ("1", "1:a", "b"), ("1", "1", ":ab"), (None, None, None)]
+    ledger = spark.createDataFrame([*lines, ("1", None, "c"), (None, None, None), (None, None, None)], "reg_ans string, data string, vl_saldo_final string")
+    members = spark.createDataFrame([("1", "202001", "202001", n) for n in (1, 11, None, None)], "cd_operadora string, mes string, id_cmpt string, nr_benef long")
+    registry = spark.createDataFrame([("1",)], "cd_operado string")
+    got = {r.tabela: (r.n_linhas, r.n_entidades) for r in feed_quality_report(ledger, members, registry).filter("problema = 'linha_repetida'").collect()}
+    assert got == {"ledger_balances": (3, 2), "member_counts": (1, 1)}
+
+
+def test_lines_are_compared_without_moving_their_texts(spark, sf001):
+    plan = Q.feed_quality_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
+    assert moved and not any(text in line for line in moved for text in ("descricao", "vl_saldo_inicial", "cd_municipio"))

@@ -30,3 +30,9 @@ def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     n = assert_same(job(spark, folder), sql, folder)
     assert n > 0
+
+
+def test_member_lines_are_shuffled_once_as_sums(spark, sf001):
+    plan = Q.member_ingest(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1 and "id_calendar" in moved[0] and "gr_modalidade" not in moved[0]

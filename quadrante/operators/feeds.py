@@ -42,11 +42,12 @@ def _report(per_entity: DataFrame, table: str, faults: list[str]) -> DataFrame:
 
 
 def line_digest(columns: list[str]) -> Column:
-    """The first 128 bits of the SHA-256 of a line. Each value is preceded by its length
-    and null has a mark of its own, so only lines equal in all columns share their digest."""
+    """The first 96 bits of the SHA-256 of a line. Each value is preceded by its length
+    and null has a mark of its own, so only lines equal in all columns share their digest: among
+    a million million different lines, the chance that any two do is about one in 160,000."""
     texts = [F.col(c).cast("string") for c in columns]
     line = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
-    return F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
+    return F.unhex(F.left(F.sha2(line, 256), F.lit(24)))
 
 
 def faulty_lines(lines: DataFrame, table: str, entity: str, faults: dict[str, Column], registry: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quadrante.operators.feeds import feed_quality_report
+from quadrante.operators.feeds import feed_quality_report, line_digest
 from quadrante.plans import panel as Q
 from tests.oracle import assert_same
 
@@ -49,3 +49,9 @@ def test_lines_are_compared_without_moving_their_texts(spark, sf001):
     plan = Q.feed_quality_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange" in line or "Aggregate" in line]
     assert moved and not any(text in line for line in moved for text in ("descricao", "vl_saldo_inicial", "cd_municipio"))
+
+
+def test_a_line_travels_as_twelve_bytes(spark):
+    lines = spark.createDataFrame([("1", "a" * 1000), ("2", None), (None, None)], "a string, b string")
+    digests = [bytes(r.digest) for r in lines.select(line_digest(lines.columns).alias("digest")).collect()]
+    assert len(set(digests)) == 3 and {len(d) for d in digests} == {12}

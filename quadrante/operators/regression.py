Traffic window forecast takes its sums of products once for all steps

Symptom: traffic_window_forecast shuffles many times what it reads, and much of that is not traffic counts but sums for its regressions.
Evidence: on 1.07 million counts, 40 of 91 MB shuffled are sums of products. Each of the ten steps had sums of its own, though nearly all of its windows serve the other steps too, and they crossed two shuffles.
Fix: one table of sums holds the windows that have a target for every step; the few last windows are added when a step's equation is solved. The sums cross one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 710 -> 559 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 474 -> 236 MB; at 6 GB of input CPU 2366 -> 1481 s, shuffle 6.00 -> 3.55 GB, spill 0.38 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 68 -> 20 s, peak JVM execution memory of a task 1309 -> 709 MB; with hot keys, at 1 GB of input CPU 689 -> 546 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 474 -> 236 MB.

@@ -41,17 +41,40 @@ def solve_products(sums: np.ndarray, inputs: int, targets: int) -> np.ndarray |
     return np.column_stack([mean[1 + inputs :] - mean[1 : 1 + inputs] @ slopes, slopes.T])
 
 
+def solve_each(sums: np.ndarray | None, late: np.ndarray, inputs: int, targets: int) -> list[np.ndarray | None]:
+    """An equation for each target from the rows in ``sums``, which have all targets, and those in ``late``, which end before the later targets."""
+    size = 1 + inputs + targets
+    products = np.zeros((size, size))
+    if sums is not None:
+        products[np.triu_indices(size)] = sums
+    found = []
+    for place in range(inputs, inputs + targets):
+        columns = [*range(1 + inputs), 1 + place]
+        rows = np.array([[1.0, *row[:inputs], row[place]] for row in late if len(row) > place]).reshape(-1, len(columns))
+        solved = solve_products((products[np.ix_(columns, columns)] + rows.T @ rows)[np.triu_indices(len(columns))], inputs, 1)
+        found.append(None if solved is None else solved[0])
+    return found
+
+
 def fit_equations(sums: DataFrame, inputs: int, targets: int) -> DataFrame:
-    """``sums`` with its column ``sums`` replaced by ``equations``: an array for each target, intercept first; null if not unique."""
-    rest = [f for f in sums.schema.fields if f.name != "sums"]
+    """``sums`` with its column ``sums`` replaced by ``equations``: an array for each target, intercept first; null if not unique.
+
+    A column ``late`` may hold further rows, each its inputs and then its first targets only. Every target is then fitted
+    on the rows that have it, and is null by itself if not unique."""
+    late = "late" in sums.columns
+    rest = [f for f in sums.schema.fields if f.name not in ("sums", "late")]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + ["equations array<array<double>>"])
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [None if s is None else solve_products(np.asarray(s, float), inputs, targets) for s in rows["sums"]]
-            yield rows.drop(columns="sums").assign(equations=[None if f is None else f.tolist() for f in found])
-
-    return sums.select(*[f"`{f.name}`" for f in rest], "sums").mapInPandas(solve, schema)
+            if late:
+                found = [[None if e is None else e.tolist() for e in solve_each(s, r, inputs, targets)] for s, r in zip(rows["sums"], rows["late"])]
+                yield rows.drop(columns=["sums", "late"]).assign(equations=found)
+            else:
+                found = [None if s is None else solve_products(np.asarray(s, float), inputs, targets) for s in rows["sums"]]
+                yield rows.drop(columns="sums").assign(equations=[None if f is None else f.tolist() for f in found])
+
+    return sums.select(*[f"`{f.name}`" for f in rest], "sums", *["late"] * late).mapInPandas(solve, schema)
 
 
 def apply_equation(equation: Column, values: Column) -> Column:

@@ -65,44 +65,48 @@ def window_forecast(clean: DataFrame, window: int = 48, steps: int = 10, block:
     """Each station's last ``steps`` rows forecast from the ``window`` values before them, in two ways.
 
     ``direto`` has an equation for each step; ``recursivo`` applies the first one again and again, its forecasts entering the
-    window. Equations are fitted on all windows whose target is not held out. Their sums of products are taken per block of positions and then
-    added up, so a long series is shared by many tasks. Stations with too few rows are left out; where an
+    window. Equations are fitted on all windows whose target is not held out. Sums of products are taken once for all steps, per block of
+    positions, and then added up, so a long series is shared by many tasks. Stations with too few rows are left out; where an
     equation is not unique, forecasts and error are null."""
     p = positioned(clean).filter(F.col("n") >= window + steps)
     early = p.filter(F.col("pos") <= F.col("n") - steps)
-    upper = np.triu_indices(window + 2)
+    span = window + steps
+    upper = np.triu_indices(1 + span)
 
     def products(rows: pd.DataFrame) -> pd.DataFrame:
+        """Sums over the windows that have a target for every step."""
         rows = rows.sort_values("pos")
         values, own = rows["traffic_volume"].to_numpy(float), ~rows["_halo"].to_numpy(bool)
+        # A window belongs to the block of its last value.
+        ends = np.flatnonzero(own[window - 1 : max(len(values) - steps, 0)])
         out = []
-        if len(values) > window:
-            # Row i: the window that ends at value i + window - 1, newest first.
-            windows = np.lib.stride_tricks.sliding_window_view(values, window)[:, ::-1]
-            for h in range(1, steps + 1):
-                # A window belongs to the block of its last value.
-                rows_h = np.flatnonzero(own[window - 1 : len(values) - h])
-                if len(rows_h):
-                    x = np.column_stack([np.ones(len(rows_h)), windows[rows_h], values[rows_h + window - 1 + h]])
-                    out.append((rows["station_id"].iloc[0], h, (x.T @ x)[upper]))
-        return pd.DataFrame(out, columns=["station_id", "passo", "products"])
+        if len(ends):
+            spans = np.lib.stride_tricks.sliding_window_view(values, span)[ends[0] : ends[-1] + 1]
+            x = np.column_stack([np.ones(len(spans)), spans[:, window - 1 :: -1], spans[:, window:]])
+            out.append((rows["station_id"].iloc[0], (x.T @ x)[upper]))
+        return pd.DataFrame(out, columns=["station_id", "products"])
 
     blocks = with_halo(early.select("station_id", "pos", "n", "traffic_volume"), KEYS, window - 1, block, ahead=steps)
-    parts = blocks.groupBy("station_id", "_block").applyInPandas(products, "station_id long, passo int, products array<double>")
-    places = parts.select("station_id", "passo", F.posexplode("products").alias("place", "product")).groupBy("station_id", "passo", "place").agg(F.sum("product").alias("product"))
-    sums = places.groupBy("station_id", "passo").agg(F.sort_array(F.collect_list(F.struct("place", "product")))["product"].alias("sums"))
-    equations = fit_equations(sums, window, 1).select("station_id", "passo", F.get("equations", F.lit(0)).alias("equation"))
-    equations = equations.groupBy("station_id").agg(F.map_from_entries(F.collect_list(F.struct("passo", "equation"))).alias("equations"))
+    parts = blocks.groupBy("station_id", "_block").applyInPandas(products, "station_id long, products array<double>")
+    # A block leaves one short row, so even the longest series can be added up in one task.
+    places = parts.repartition("station_id").select("station_id", F.posexplode("products").alias("place", "product"))
+    sums = places.groupBy("station_id", "place").agg(F.sum("product").alias("product")).groupBy("station_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "product")))["product"].alias("sums"))
 
-    last = early.filter(F.col("pos") > F.col("n") - steps - window).groupBy("station_id").agg(
+    last = early.filter(F.col("pos") > F.col("n") - steps - span + 1).groupBy("station_id").agg(
         F.reverse(F.sort_array(F.collect_list(F.struct("pos", F.col("traffic_volume").cast("double").alias("v")))))["v"].alias("recent"))
-    first = F.element_at("equations", F.lit(1))
+    # The last windows before the held-out rows have targets for the first steps only: as many as there are values after them.
+    after = F.filter(F.sequence(F.lit(1), F.lit(steps - 1)), lambda k: k + window <= F.size("recent"))
+    late = F.transform(after, lambda k: F.concat(F.slice("recent", k + 1, window), F.reverse(F.slice("recent", 1, k))))
+    equations = fit_equations(last.join(sums, "station_id", "left").select("station_id", "sums", late.alias("late")), window, steps)
+
+    first = F.get("equations", F.lit(0))
     rolled = F.when(first.isNotNull(), roll_forward(F.array(first), F.col("recent"), steps))
-    ready = last.join(equations, "station_id", "left").withColumn("rolled", rolled)
+    ready = last.withColumn("recent", F.slice("recent", 1, window)).join(equations, "station_id", "left").withColumn("rolled", rolled)
     held = p.filter(F.col("pos") > F.col("n") - steps).select(
         "station_id", "date_time", F.col("traffic_volume").alias("real"), (F.col("pos") - F.col("n") + steps).cast("int").alias("passo"))
     both = held.join(ready, "station_id").withColumn("metodo", F.explode(F.array(F.lit("direto"), F.lit("recursivo"))))
-    direct = apply_equation(F.element_at("equations", F.col("passo")), F.col("recent"))
+    direct = apply_equation(F.get("equations", F.col("passo") - 1), F.col("recent"))
     guess = F.when(F.col("metodo") == "direto", direct).otherwise(F.get(F.get("rolled", F.col("passo") - 1), F.lit(0)))
     found = both.select("station_id", "metodo", "passo", "date_time", "real", guess.alias("previsto"))
     of_method = Window.partitionBy("station_id", "metodo")

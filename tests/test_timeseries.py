@@ -230,6 +230,32 @@ def test_window_forecasts_match_refits_across_blocks(spark):
         assert np.allclose(mine.rmse.astype(float), np.sqrt(np.mean((y[-4:] - expected) ** 2)))
 
 
+def test_products_of_windows_are_taken_once_for_all_steps(spark):
+    clean = _traffic_frame(spark, {1: [float(v) for v in range(20)]})
+    plan = TR.window_forecast(clean, window=6, steps=4)._jdf.queryExecution().optimizedPlan().toString()
+    per_block = [line for line in plan.splitlines() if "FlatMapGroupsInPandas" in line]
+    assert per_block and not any("passo" in line for line in per_block)
+
+
+def test_window_forecasts_of_short_series_and_missing_counts(spark):
+    rng = np.random.default_rng(9)
+    y = [float(v) for v in rng.integers(100, 900, 40)]
+    # A window of 3 values needs 4 rows a step. Station 2 has them for the first step only. A count of -1 stands for a missing one.
+    clean = _traffic_frame(spark, {1: y, 2: y[:9], 3: y[:5], 4: [*y[:38], -1, y[39]]})
+    got = TR.window_forecast(clean.withColumn("traffic_volume", F.expr("nullif(traffic_volume, -1)")), window=3, steps=2, block=8).toPandas()
+    found = got.groupby(["station_id", "metodo"]).previsto.count().unstack()
+    assert len(got) == 16 and found.direto.to_dict() == {1: 2, 2: 1, 3: 0, 4: 2} and found.recursivo.to_dict() == {1: 2, 2: 2, 3: 0, 4: 2}
+
+
+def test_each_target_is_fitted_on_the_rows_that_have_it(spark):
+    from quadrante.operators.regression import fit_equations
+    x, a, b = np.array([1.0, 2, 4, 7, 9]), np.array([3.0, 4, 9, 14, 20]), np.array([5.0, 1, 2, 8])
+    full = np.column_stack([np.ones(3), x[:3], a[:3], b[:3]])
+    rows = [(1, [float(v) for v in (full.T @ full)[np.triu_indices(4)]], [[7.0, 14.0, 8.0], [9.0, 20.0]]), (2, None, [[7.0, 14.0]])]
+    got = {r.k: r.equations for r in fit_equations(spark.createDataFrame(rows, "k int, sums array<double>, late array<array<double>>"), 1, 2).collect()}
+    assert np.allclose(got[1][0], np.polyfit(x, a, 1)[::-1]) and np.allclose(got[1][1], np.polyfit(x[:4], b, 1)[::-1]) and got[2] == [None, None]
+
+
 def test_several_steps_ahead_match_a_plain_window(spark):
     from quadrante.operators.positions import row_leads, with_positions
     df = spark.createDataFrame([(1, i, i * i) for i in range(1, 41)], "k int, t int, v int")

Series are cut into overlapping blocks in one pass over their positions

Symptom: traffic_window_forecast still reads far more shuffled data than it writes.
Evidence: on 1.07 million counts, one stage read 47 MB, three times the same 16 MB: the rows of a block and the copies for its two neighbours came from a union of three queries, and each sorted the series and numbered its rows again.
Fix: each row is sent to its own block and, near a border, to the neighbours in the same pass. Lags, windows and autocorrelations of hourly traffic use the same step and gain as well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 710 -> 559 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 474 -> 236 MB; at 6 GB of input CPU 2366 -> 1481 s, shuffle 6.00 -> 3.55 GB, spill 0.38 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 68 -> 20 s, peak JVM execution memory of a task 1309 -> 709 MB; with hot keys, at 1 GB of input CPU 689 -> 546 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 474 -> 236 MB.

@@ -40,13 +40,13 @@ def with_halo(df: DataFrame, keys: list[str], halo: int, block: int = 65536, ahe
     earlier and ``ahead`` later rows for every original row."""
     if max(halo, ahead) >= block:
         raise ValueError("halo must be smaller than the block")
-    place = (F.col("pos") - 1) % block
-    base = df.withColumn("_block", F.floor((F.col("pos") - 1) / block)).withColumn("_halo", F.lit(False))
-    tail = base.filter(place >= block - halo).withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True))
-    if not ahead:
-        return base.unionByName(tail)
-    head = base.filter((place < ahead) & (F.col("_block") > 0)).withColumn("_block", F.col("_block") - 1).withColumn("_halo", F.lit(True))
-    return base.unionByName(tail).unionByName(head)
+    place, own = (F.col("pos") - 1) % block, F.floor((F.col("pos") - 1) / block)
+    copy = lambda to, halo: F.struct(to.alias("_block"), F.lit(halo).alias("_halo"))
+    copies = [copy(own, False), F.when(place >= block - halo, copy(own + 1, True))]
+    if ahead:
+        copies.append(F.when((place < ahead) & (own > 0), copy(own - 1, True)))
+    # All copies of a row come from one pass: a union would compute the positions again for each kind of copy.
+    return df.select("*", F.inline(F.array_compact(F.array(*copies))))
 
 
 def row_leads(df: DataFrame, keys: list[str], value: str, steps: int, block: int = 65536) -> DataFrame:

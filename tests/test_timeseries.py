@@ -288,3 +288,13 @@ def test_fold_errors_match_refits_fold_by_fold(spark):
             assert row.n_folds == len(found)
             assert row.rmse_medio == pytest.approx(np.mean([np.sqrt(np.mean(e**2)) for e, _ in found]), rel=1e-5)
             assert row.mape_medio == pytest.approx(np.mean([np.mean(np.abs(e / v)) for e, v in found]), rel=1e-5)
+
+
+def test_rows_are_copied_to_both_neighbouring_blocks_in_one_pass(spark):
+    from quadrante.operators.positions import with_halo
+    df = spark.range(1, 11).select(F.lit(1).alias("k"), F.col("id").alias("pos"))
+    copies = with_halo(df, ["k"], 3, block=4, ahead=2)
+    moved = {0: (5, 6), 1: (2, 3, 4, 9, 10), 2: (6, 7, 8), 3: (10,)}
+    expected = [(1, p, (p - 1) // 4, False) for p in range(1, 11)] + [(1, p, to, True) for to, rows in moved.items() for p in rows]
+    assert copies.columns == ["k", "pos", "_block", "_halo"] and sorted(map(tuple, copies.collect())) == sorted(expected)
+    assert copies._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1

Traffic window forecast collects each station's last rows once

Symptom: traffic_window_forecast numbers the rows of every series three times.
Evidence: on 1.07 million counts, two of the stages that sort and number the same 16 MB of shuffled rows keep only each station's end: one the last known counts, the other the held-out ones.
Fix: one short list per station holds both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 710 -> 559 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 474 -> 236 MB; at 6 GB of input CPU 2366 -> 1481 s, shuffle 6.00 -> 3.55 GB, spill 0.38 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 68 -> 20 s, peak JVM execution memory of a task 1309 -> 709 MB; with hot keys, at 1 GB of input CPU 689 -> 546 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 474 -> 236 MB.

@@ -93,8 +93,11 @@ def window_forecast(clean: DataFrame, window: int = 48, steps: int = 10, block:
     sums = places.groupBy("station_id", "place").agg(F.sum("product").alias("product")).groupBy("station_id").agg(
         F.sort_array(F.collect_list(F.struct("place", "product")))["product"].alias("sums"))
 
-    last = early.filter(F.col("pos") > F.col("n") - steps - span + 1).groupBy("station_id").agg(
-        F.reverse(F.sort_array(F.collect_list(F.struct("pos", F.col("traffic_volume").cast("double").alias("v")))))["v"].alias("recent"))
+    # One short list of rows per station, in order: the last known ones and the held-out ones.
+    ends = p.filter(F.col("pos") > F.col("n") - steps - span + 1).groupBy("station_id").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "date_time", "traffic_volume"))).alias("rows"))
+    known = F.slice("rows", F.lit(1), F.size("rows") - steps)["traffic_volume"].cast("array<double>")
+    last = ends.select("station_id", F.reverse(known).alias("recent"), F.slice("rows", -steps, steps).alias("held"))
     # The last windows before the held-out rows have targets for the first steps only: as many as there are values after them.
     after = F.filter(F.sequence(F.lit(1), F.lit(steps - 1)), lambda k: k + window <= F.size("recent"))
     late = F.transform(after, lambda k: F.concat(F.slice("recent", k + 1, window), F.reverse(F.slice("recent", 1, k))))
@@ -103,9 +106,9 @@ def window_forecast(clean: DataFrame, window: int = 48, steps: int = 10, block:
     first = F.get("equations", F.lit(0))
     rolled = F.when(first.isNotNull(), roll_forward(F.array(first), F.col("recent"), steps))
     ready = last.withColumn("recent", F.slice("recent", 1, window)).join(equations, "station_id", "left").withColumn("rolled", rolled)
-    held = p.filter(F.col("pos") > F.col("n") - steps).select(
-        "station_id", "date_time", F.col("traffic_volume").alias("real"), (F.col("pos") - F.col("n") + steps).cast("int").alias("passo"))
-    both = held.join(ready, "station_id").withColumn("metodo", F.explode(F.array(F.lit("direto"), F.lit("recursivo"))))
+    held = ready.select("*", F.posexplode("held").alias("place", "row")).select(
+        "*", "row.date_time", F.col("row.traffic_volume").alias("real"), (F.col("place") + 1).alias("passo"))
+    both = held.withColumn("metodo", F.explode(F.array(F.lit("direto"), F.lit("recursivo"))))
     direct = apply_equation(F.get("equations", F.col("passo") - 1), F.col("recent"))
     guess = F.when(F.col("metodo") == "direto", direct).otherwise(F.get(F.get("rolled", F.col("passo") - 1), F.lit(0)))
     found = both.select("station_id", "metodo", "passo", "date_time", "real", guess.alias("previsto"))

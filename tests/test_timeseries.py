@@ -298,3 +298,10 @@ def test_rows_are_copied_to_both_neighbouring_blocks_in_one_pass(spark):
     expected = [(1, p, (p - 1) // 4, False) for p in range(1, 11)] + [(1, p, to, True) for to, rows in moved.items() for p in rows]
     assert copies.columns == ["k", "pos", "_block", "_halo"] and sorted(map(tuple, copies.collect())) == sorted(expected)
     assert copies._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
+def test_positions_are_taken_for_the_blocks_and_for_the_last_rows_only(spark):
+    clean = _traffic_frame(spark, {1: [float(v) for v in range(20)]})
+    plan = TR.window_forecast(clean, window=6, steps=4)._jdf.queryExecution().optimizedPlan().toString()
+    # The last rows stand twice in the plan, for fitting and for forecasting, but are shuffled once.
+    assert sum("Window [row_number()" in line for line in plan.splitlines()) == 3
